@@ -27,6 +27,8 @@ def _normal(value):
         if math.isnan(value):
             return None
         return round(value, 6) + 0.0
+    if hasattr(value, "tolist") and getattr(value, "ndim", 0) > 0:
+        return _normal(value.tolist())
     if hasattr(value, "item"):
         return _normal(value.item())
     if isinstance(value, pd.Timestamp):
