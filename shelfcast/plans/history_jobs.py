@@ -384,6 +384,14 @@ FROM activity
 """)
 
 
+USER_RECENCY_SQL = _user_order_sql("""
+SELECT a.user_id, coalesce(l.last_raw, (SELECT g FROM gm)) AS user_last_rating,
+       coalesce(r.recent_raw, l.last_raw, (SELECT g FROM gm)) AS user_mean_recent_3,
+       a.days AS user_days_active
+FROM activity a LEFT JOIN recent r USING (user_id) LEFT JOIN last_rated l USING (user_id)
+""")
+
+
 def user_temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair to score with its reader's recency and activity features."""
     _, history = _history(spark, data_dir)
