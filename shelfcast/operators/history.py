@@ -32,8 +32,10 @@ RECENT_ROWS = 3
 
 
 def global_mean(history: DataFrame) -> Column:
-    """``g`` as a scalar subquery: evaluated once, then used as a constant in any plan."""
-    return history.agg(F.avg("rating")).scalar()
+    """``g`` as a literal: one small aggregate job (column-pruned, filter pushed to the scan)
+    computes the scalar, so every later use in a plan is a constant, not a repeated scan."""
+    value = history.agg(F.avg("rating")).first()[0]
+    return F.lit(value).cast("double")
 
 
 def global_mean_table(history: DataFrame) -> DataFrame:

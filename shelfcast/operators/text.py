@@ -51,7 +51,7 @@ def fit_vocabulary(corpus: DataFrame, settings: VocabularySettings = VocabularyS
 
     Fails when no term is kept.
     """
-    n_docs = corpus.agg(F.count(F.lit(1))).scalar()
+    n_docs = F.lit(corpus.agg(F.count(F.lit(1))).first()[0]).cast("bigint")
     per_doc = description_terms(corpus, ["row_id"])
     stats = per_doc.groupBy("term").agg(
         F.count(F.lit(1)).alias("df"), F.sum("term_count").cast("bigint").alias("total")

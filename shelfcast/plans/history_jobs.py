@@ -474,6 +474,55 @@ def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.attach_history_features(pairs, tables).select("row_id", "user_id", "book_id", *H.HISTORY_FEATURES)
 
 
+HISTORY_FEATURES_SQL = _user_order_sql(f"""
+, {FIRST_BOOKS_CTE},
+{UG_CTE},
+{IMPLICIT_CTE},
+keyed AS (
+    SELECT h.rating, h.user_id, h.book_id, coalesce(a.author_id, -1) AS author_id
+    FROM history h LEFT JOIN authors a USING (book_id)
+),
+us AS (SELECT user_id, avg(rating) AS m, count(rating) AS n FROM history GROUP BY user_id),
+bs AS (SELECT book_id, avg(rating) AS m, count(rating) AS n FROM history GROUP BY book_id),
+aus AS (SELECT author_id, avg(rating) AS m, count(rating) AS n FROM keyed GROUP BY author_id),
+per_user AS (
+    SELECT a.user_id, coalesce(l.last_raw, (SELECT g FROM gm)) AS user_last_rating,
+           coalesce(r.recent_raw, l.last_raw, (SELECT g FROM gm)) AS user_mean_recent_3,
+           coalesce(coalesce(r.recent_raw, l.last_raw) - (SELECT g FROM gm), (SELECT g FROM gm)) AS user_recent_diff,
+           a.n AS user_n_ratings, a.days AS user_days_active, a.n / greatest(a.days, 1) AS user_reading_rate
+    FROM activity a LEFT JOIN recent r USING (user_id) LEFT JOIN last_rated l USING (user_id)
+)
+SELECT t.row_id, t.user_id, t.book_id,
+       coalesce(us.m, (SELECT g FROM gm)) AS user_mean_rating, coalesce(us.n, 0) AS user_ratings_count,
+       coalesce(bs.m, (SELECT g FROM gm)) AS book_mean_rating, coalesce(bs.n, 0) AS book_ratings_count,
+       coalesce(aus.m, (SELECT g FROM gm)) AS author_mean_rating,
+       coalesce(af.m, (SELECT g FROM gm)) AS ug_mean_rating, CAST(coalesce(af.c, 0) AS BIGINT) AS ug_rating_count,
+       coalesce(p.user_last_rating, (SELECT g FROM gm)) AS user_last_rating,
+       coalesce(p.user_mean_recent_3, (SELECT g FROM gm)) AS user_mean_recent_3,
+       coalesce(p.user_recent_diff, (SELECT g FROM gm)) AS user_recent_diff,
+       coalesce(p.user_n_ratings, 0) AS user_n_ratings, coalesce(p.user_days_active, 0) AS user_days_active,
+       coalesce(p.user_reading_rate, 0.0) AS user_reading_rate,
+       CASE WHEN coalesce(us.n, 0) > 0 THEN (SELECT g FROM gm) * (1 - 1 / (1 + exp(-(us.n - 5)))) + us.m / (1 + exp(-(us.n - 5)))
+            ELSE (SELECT g FROM gm) END AS user_te,
+       CASE WHEN coalesce(bs.n, 0) > 0 THEN (SELECT g FROM gm) * (1 - 1 / (1 + exp(-(bs.n - 5)))) + bs.m / (1 + exp(-(bs.n - 5)))
+            ELSE (SELECT g FROM gm) END AS book_te,
+       CASE WHEN coalesce(aus.n, 0) > 0 THEN (SELECT g FROM gm) * (1 - 1 / (1 + exp(-(aus.n - 5)))) + aus.m / (1 + exp(-(aus.n - 5)))
+            ELSE (SELECT g FROM gm) END AS author_te,
+       coalesce(i.user_total_interactions, 0) AS user_total_interactions,
+       coalesce(i.user_read_count, 0) AS user_read_count,
+       coalesce(i.user_total_interactions - i.user_read_count, 0) AS user_toread_count,
+       coalesce(i.user_read_count / greatest(i.user_total_interactions, 1), 0.0) AS user_read_ratio
+FROM test_pairs t
+LEFT JOIN authors au ON au.book_id = t.book_id
+LEFT JOIN us ON us.user_id = t.user_id
+LEFT JOIN bs ON bs.book_id = t.book_id
+LEFT JOIN aus ON aus.author_id = coalesce(au.author_id, -1)
+LEFT JOIN affinity af ON af.row_id = t.row_id
+LEFT JOIN per_user p ON p.user_id = t.user_id
+LEFT JOIN implicit i ON i.user_id = t.user_id
+""")
+
+
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs to score whose reader or book has no labelled history, by category."""
     _, history = _history(spark, data_dir)

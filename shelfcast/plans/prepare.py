@@ -157,7 +157,10 @@ def prepare_features(spark: SparkSession, data_dir: str, path: str | None = None
 
 
 def _feature_manifest(spark: SparkSession, data_dir: str) -> dict:
-    return {"inputs": storage.input_versions(spark, [table_path(data_dir, t) for t in FEATURE_INPUTS])}
+    return {
+        "format": storage.TABLE_FORMAT,
+        "inputs": storage.input_versions(spark, [table_path(data_dir, t) for t in FEATURE_INPUTS]),
+    }
 
 
 def ensure_features(spark: SparkSession, data_dir: str) -> str:

@@ -101,10 +101,36 @@ SELECT t.row_id, t.book_id,
 FROM test_pairs t LEFT JOIN book_vectors v USING (book_id)
 """
 
-TRAINING_CORPUS_CTE = f"""
-{HISTORY_CTE},
-corpus AS (
-    SELECT row_id, book_id, coalesce(description, '') AS description FROM book_descriptions
-    WHERE book_id IN (SELECT book_id FROM history)
+TERMS_CTE = r"""
+toks AS (
+    SELECT row_id, book_id, regexp_extract_all(lower(coalesce(description, '')), '[\p{L}\p{N}_]{2,}') AS t
+    FROM book_descriptions
+),
+terms AS (
+    SELECT row_id, book_id,
+           unnest(list_concat(t, list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1]))) AS term
+    FROM toks
 )
 """
+
+TEXT_NGRAMS_SQL = f"""
+WITH {TERMS_CTE}
+SELECT row_id, book_id, term, CAST(count(*) AS INTEGER) AS term_count FROM terms GROUP BY row_id, book_id, term
+"""
+
+TFIDF_VOCABULARY_SQL = f"""
+WITH {HISTORY_CTE}, {TERMS_CTE},
+corpus AS (SELECT row_id FROM book_descriptions WHERE book_id IN (SELECT book_id FROM history)),
+per_doc AS (
+    SELECT term, row_id, count(*) AS c FROM terms WHERE row_id IN (SELECT row_id FROM corpus) GROUP BY term, row_id
+),
+stats AS (SELECT term, count(*) AS df, sum(c) AS total FROM per_doc GROUP BY term),
+n AS (SELECT count(*) AS n FROM corpus),
+kept AS (
+    SELECT * FROM stats WHERE df >= 2 AND df <= 0.95 * (SELECT n FROM n)
+    ORDER BY total DESC, term ASC LIMIT 500
+)
+SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_index, CAST(df AS BIGINT) AS df,
+       CAST(total AS BIGINT) AS total, ln((1 + (SELECT n FROM n)) / (1 + df)) + 1 AS idf
+FROM kept
+"""

@@ -12,6 +12,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Part of every saved-table record: raise it when a change alters what saved tables contain,
+# so tables written by an earlier version are rebuilt instead of reused.
+TABLE_FORMAT = 2
+
 
 class MissingTableError(FileNotFoundError):
     """Raised when a table is absent or its last write did not finish."""
@@ -92,6 +96,7 @@ def reuse_or_build(spark: SparkSession, place: str, manifest: dict, build) -> Da
     interrupted save is never mistaken for a finished one.
     """
     table_path, manifest_path = f"{place}/table", f"{place}/manifest"
+    manifest = {"format": TABLE_FORMAT, **manifest}
     saved = read_manifest(spark, manifest_path)
     if saved == {"state": "complete", **manifest} and is_complete(spark, table_path):
         return spark.read.parquet(table_path)

@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,70 +96,78 @@ def implicit_feedback_columns(table: DataFrame) -> DataFrame:
 
 
 RECENCY_STATE = (
-    "rating_sum double, rating_n long, last_key string, last_rating double, "
-    "first_time timestamp_ntz, last_time timestamp_ntz, recent string"
+    "rating_sum double, rating_n long, last_no_time boolean, last_t_us long, last_row long, last_rating double, "
+    "first_us long, last_us long, recent string"
 )
 RECENCY_OUTPUT = (
     "user_id long, rating_sum double, rating_n long, last_rating double, recent_raw double, "
     "first_time timestamp_ntz, last_time timestamp_ntz"
 )
 RECENT_ROWS = 3
-_KEY = ["no_time", "t_us", "row_id"]
 
 
-def _keyed(chunk: pd.DataFrame) -> pd.DataFrame:
-    """Rows with their event-order key: time ascending, null times last, ties by row position."""
-    times = pd.to_datetime(chunk["event_time"])
-    return pd.DataFrame({
-        "no_time": times.isna(),
-        "t_us": times.astype("int64").where(times.notna(), 0) // 1000,
-        "row_id": chunk["row_id"].astype("int64"),
-        "rating": chunk["rating"].astype("float64"),
-    })
+def _columns(chunk: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Event-order key arrays (null time flag, time in microseconds, row position) and ratings."""
+    times = chunk["event_time"].to_numpy(dtype="datetime64[us]")
+    no_time = np.isnat(times)
+    t_us = np.where(no_time, 0, times.astype(np.int64))
+    return no_time, t_us, chunk["row_id"].to_numpy(dtype=np.int64), chunk["rating"].to_numpy(dtype=np.float64)
 
 
-def _tail(rows: pd.DataFrame, n: int) -> pd.DataFrame:
-    return rows.sort_values(_KEY).tail(n)
+def _last_rows(no_time, t_us, row, rating, n):
+    """The n last rows in event order: time ascending, null times last, ties by row position."""
+    order = np.lexsort((row, t_us, no_time))[-n:]
+    return no_time[order], t_us[order], row[order], rating[order]
 
 
 def _update_recency(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.exists:
-        rating_sum, rating_n, last_key, last_rating, first_time, last_time, recent = state.get
-        recent_rows = pd.DataFrame(json.loads(recent), columns=_KEY + ["rating"])
-        last_row = pd.DataFrame([json.loads(last_key) + [last_rating]], columns=_KEY + ["rating"]) if last_key else None
+        (rating_sum, rating_n, l_nt, l_t, l_r, l_rating, first_us, last_us, recent) = state.get
+        kept = None
+        if recent:
+            columns = list(zip(*json.loads(recent)))
+            kept = (np.array(columns[0], dtype=bool), np.array(columns[1], dtype=np.int64),
+                    np.array(columns[2], dtype=np.int64), np.array(columns[3], dtype=np.float64))
+        last = None if l_r is None else (np.array([l_nt], dtype=bool), np.array([l_t], dtype=np.int64),
+                                         np.array([l_r], dtype=np.int64), np.array([l_rating], dtype=np.float64))
     else:
-        rating_sum, rating_n, first_time, last_time = 0.0, 0, None, None
-        recent_rows = pd.DataFrame(columns=_KEY + ["rating"])
-        last_row = None
+        rating_sum, rating_n, first_us, last_us, kept, last = 0.0, 0, None, None, None, None
     for chunk in chunks:
-        keyed = _keyed(chunk)
-        rated = keyed[keyed["rating"].notna()]
-        rating_sum += float(rated["rating"].sum())
-        rating_n += int(len(rated))
-        times = pd.to_datetime(chunk["event_time"]).dropna()
-        if len(times):
-            first_time = times.min() if first_time is None else min(pd.Timestamp(first_time), times.min())
-            last_time = times.max() if last_time is None else max(pd.Timestamp(last_time), times.max())
-        if len(rated):
-            candidates = [rated] if last_row is None else [last_row, rated]
-            last_row = _tail(pd.concat(candidates, ignore_index=True), 1)
-        recent_rows = _tail(pd.concat([recent_rows, keyed], ignore_index=True), RECENT_ROWS)
-    recent_raw = float(recent_rows["rating"].mean()) if recent_rows["rating"].notna().any() else None
-    last_rating = None if last_row is None else float(last_row["rating"].iloc[0])
-    last_key = None if last_row is None else json.dumps([bool(last_row[c].iloc[0]) if c == "no_time" else int(last_row[c].iloc[0]) for c in _KEY])
-    recent_json = json.dumps([[bool(r.no_time), int(r.t_us), int(r.row_id), None if pd.isna(r.rating) else float(r.rating)]
-                              for r in recent_rows.itertuples(index=False)])
-    state.update((rating_sum, rating_n, last_key, last_rating, _py(first_time), _py(last_time), recent_json))
-    yield pd.DataFrame([{
-        "user_id": key[0], "rating_sum": rating_sum, "rating_n": rating_n, "last_rating": last_rating,
-        "recent_raw": recent_raw, "first_time": _py(first_time), "last_time": _py(last_time),
-    }])
-
-
-def _py(value):
-    if value is None or pd.isna(value):
-        return None
-    return pd.Timestamp(value).to_pydatetime()
+        no_time, t_us, row, rating = _columns(chunk)
+        rated = ~np.isnan(rating)
+        rating_sum += float(rating[rated].sum())
+        rating_n += int(rated.sum())
+        timed = t_us[~no_time]
+        if timed.size:
+            first_us = int(timed.min()) if first_us is None else min(first_us, int(timed.min()))
+            last_us = int(timed.max()) if last_us is None else max(last_us, int(timed.max()))
+        if rated.any():
+            pool = [a[rated] for a in (no_time, t_us, row, rating)]
+            if last is not None:
+                pool = [np.concatenate([p, q]) for p, q in zip(last, pool)]
+            last = _last_rows(*pool, 1)
+        pool = (no_time, t_us, row, rating)
+        if kept is not None:
+            pool = tuple(np.concatenate([p, q]) for p, q in zip(kept, pool))
+        kept = _last_rows(*pool, RECENT_ROWS)
+    recent_ratings = kept[3][~np.isnan(kept[3])] if kept is not None else np.array([])
+    recent_raw = float(recent_ratings.mean()) if recent_ratings.size else None
+    recent_json = None if kept is None else json.dumps(
+        [[bool(a), int(b), int(c), None if np.isnan(d) else float(d)] for a, b, c, d in zip(*kept)]
+    )
+    if last is None:
+        l_nt = l_t = l_r = l_rating = None
+    else:
+        l_nt, l_t, l_r, l_rating = bool(last[0][0]), int(last[1][0]), int(last[2][0]), float(last[3][0])
+    state.update((rating_sum, rating_n, l_nt, l_t, l_r, l_rating, first_us, last_us, recent_json))
+    yield pd.DataFrame({
+        "user_id": [key[0]], "rating_sum": [rating_sum], "rating_n": [rating_n], "last_rating": [l_rating],
+        "recent_raw": [recent_raw], "first_time": [_micros_to_time(first_us)], "last_time": [_micros_to_time(last_us)],
+    })
+
+
+def _micros_to_time(us):
+    return None if us is None else pd.Timestamp(us, unit="us").to_pydatetime()
 
 
 def recency_stream(stream: DataFrame) -> DataFrame:
@@ -184,7 +193,7 @@ def recency_columns(table: DataFrame, g: Column) -> DataFrame:
 
 def stream_global_mean(table: DataFrame) -> Column:
     """g from the per-reader sums of the recency state: total rating sum over total count."""
-    return table.agg(F.sum("rating_sum") / F.sum("rating_n")).scalar()
+    return F.lit(table.agg(F.sum("rating_sum") / F.sum("rating_n")).first()[0]).cast("double")
 
 
 __all__ = [

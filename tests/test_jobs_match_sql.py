@@ -30,6 +30,7 @@ CASES = [
     (HJ.user_temporal_features, HJ.USER_TEMPORAL_FEATURES_SQL),
     (HJ.user_book_rating_summary, HJ.USER_BOOK_RATING_SUMMARY_SQL),
     (HJ.cold_start_report, HJ.COLD_START_REPORT_SQL),
+    (HJ.history_features, HJ.HISTORY_FEATURES_SQL),
     (TJ.typed_interactions_scan, TJ.TYPED_INTERACTIONS_SCAN_SQL),
     (TJ.genres_scan, TJ.GENRES_SCAN_SQL),
     (TJ.descriptions_scan, TJ.DESCRIPTIONS_SCAN_SQL),
@@ -51,6 +52,8 @@ CASES = [
     (SJ.split_audit, SJ.SPLIT_AUDIT_SQL),
     (SJ.split_side_rating_stats, SJ.SPLIT_SIDE_RATING_STATS_SQL),
     (XJ.embedding_features, XJ.EMBEDDING_FEATURES_SQL),
+    (XJ.text_ngrams, XJ.TEXT_NGRAMS_SQL),
+    (XJ.tfidf_vocabulary, XJ.TFIDF_VOCABULARY_SQL),
     (XJ.embedding_backfill, XJ.EMBEDDING_BACKFILL_SQL),
     (EJ.regression_metrics, EJ.REGRESSION_METRICS_SQL),
     (EJ.evaluate_submission, EJ.EVALUATE_SUBMISSION_SQL),
