@@ -141,6 +141,28 @@ def user_genre_stats(history: DataFrame, book_genres: DataFrame) -> DataFrame:
     )
 
 
+def genre_rating_report(history: DataFrame, book_genres: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per genre: labelled ratings (a rating counts once per genre link of its book), distinct
+    readers and mean rating, with the genre's name when the genre list has it.
+
+    Readers are counted distinct in two steps (per genre and reader, then per genre), so no
+    single task has to hold a genre's reader set.
+    """
+    paired = history.select("user_id", "book_id", "rating").join(genre_links(book_genres), "book_id")
+    per_reader = paired.groupBy("genre_id", "user_id").agg(
+        F.sum("rating").alias("_sum"), F.count("rating").alias("_n")
+    )
+    per_genre = per_reader.groupBy("genre_id").agg(
+        F.sum("_n").cast("bigint").alias("ratings"),
+        F.count(F.lit(1)).alias("readers"),
+        F.sum("_sum").alias("_sum"),
+    )
+    names = genres.select(F.col("genre_id").cast("smallint").alias("genre_id"), "genre_name")
+    return per_genre.join(names, "genre_id", "left").select(
+        "genre_id", "genre_name", "ratings", "readers", mean_of(F.col("_sum"), F.col("ratings")).alias("mean_rating")
+    )
+
+
 def bridge_expand(pairs: DataFrame, book_genres: DataFrame, ug_stats: DataFrame) -> DataFrame:
     """One row per genre link of each pair's book with the reader's statistics for that genre.
 

@@ -523,6 +523,28 @@ LEFT JOIN implicit i ON i.user_id = t.user_id
 """)
 
 
+def genre_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre: labelled ratings, distinct readers and mean rating, to show which genres the
+    genre affinity features draw on."""
+    _, history = _history(spark, data_dir)
+    return H.genre_rating_report(
+        history, read_table(spark, data_dir, "book_genres"), read_table(spark, data_dir, "genres")
+    )
+
+
+GENRE_RATING_REPORT_SQL = f"""
+WITH {HISTORY_CTE},
+paired AS (
+    SELECT bg.genre_id, h.user_id, h.rating
+    FROM history h JOIN book_genres bg ON h.book_id = bg.book_id AND bg.genre_id IS NOT NULL
+)
+SELECT p.genre_id, g.genre_name, count(p.rating) AS ratings, count(DISTINCT p.user_id) AS readers,
+       avg(p.rating) AS mean_rating
+FROM paired p LEFT JOIN genres g ON CAST(g.genre_id AS SMALLINT) = p.genre_id
+GROUP BY p.genre_id, g.genre_name
+"""
+
+
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs to score whose reader or book has no labelled history, by category."""
     _, history = _history(spark, data_dir)

@@ -31,6 +31,7 @@ CASES = [
     (HJ.user_book_rating_summary, HJ.USER_BOOK_RATING_SUMMARY_SQL),
     (HJ.cold_start_report, HJ.COLD_START_REPORT_SQL),
     (HJ.history_features, HJ.HISTORY_FEATURES_SQL),
+    (HJ.genre_rating_report, HJ.GENRE_RATING_REPORT_SQL),
     (TJ.typed_interactions_scan, TJ.TYPED_INTERACTIONS_SCAN_SQL),
     (TJ.genres_scan, TJ.GENRES_SCAN_SQL),
     (TJ.descriptions_scan, TJ.DESCRIPTIONS_SCAN_SQL),
