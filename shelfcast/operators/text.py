@@ -10,6 +10,7 @@ always broadcast.
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -32,9 +33,15 @@ class VocabularySettings:
 
 def description_terms(descriptions: DataFrame, id_cols: list[str]) -> DataFrame:
     """One row per text row and distinct term: ``term`` and ``term_count`` (INT)."""
-    exploded = descriptions.select(
-        *id_cols, F.explode(unigrams_and_bigrams(word_tokens(F.col("description")))).alias("term")
-    )
+    # Tokenising is the costly step; a table stored as a few large unsplittable files would
+    # otherwise tokenise in a few tasks, so spread it over the cluster's cores first.
+    cores = descriptions.sparkSession.sparkContext.defaultParallelism
+    if descriptions.rdd.getNumPartitions() < cores:
+        descriptions = descriptions.repartition(cores)
+    # Tokens get their own column first, so the regular expression runs once per text rather
+    # than once for the unigrams and again for each side of the bigrams.
+    tokens = descriptions.select(*id_cols, word_tokens(F.col("description")).alias("_tokens"))
+    exploded = tokens.select(*id_cols, F.explode(unigrams_and_bigrams(F.col("_tokens"))).alias("term"))
     return exploded.groupBy(*id_cols, "term").agg(F.count(F.lit(1)).cast("int").alias("term_count"))
 
 
@@ -49,33 +56,34 @@ def training_corpus(descriptions: DataFrame, history: DataFrame) -> DataFrame:
 def fit_vocabulary(corpus: DataFrame, settings: VocabularySettings = VocabularySettings()) -> DataFrame:
     """``term, term_index, df, total, idf`` for the kept terms of ``corpus``.
 
+    The kept terms are at most ``max_terms`` rows, so they are brought to the driver once and
+    returned as a small local table: later joins broadcast it without re-running the fit.
     Fails when no term is kept.
     """
-    n_docs = F.lit(corpus.agg(F.count(F.lit(1))).first()[0]).cast("bigint")
+    n_docs = corpus.agg(F.count(F.lit(1))).first()[0]
     per_doc = description_terms(corpus, ["row_id"])
     stats = per_doc.groupBy("term").agg(
         F.count(F.lit(1)).alias("df"), F.sum("term_count").cast("bigint").alias("total")
     )
-    allowed = stats.filter((F.col("df") >= settings.min_df) & (F.col("df") <= F.lit(settings.max_df) * n_docs))
-    top = allowed.orderBy(F.desc("total"), F.asc("term")).limit(settings.max_terms)
-    # At most max_terms rows remain: indexing them needs no partitioned window.
-    vocab = top.select(
-        "term",
-        (F.row_number().over(_term_order()) - 1).cast("int").alias("term_index"),
-        F.col("df").cast("bigint").alias("df"),
-        "total",
-        (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf"),
-    )
-    return vocab
-
+    allowed = stats.filter((F.col("df") >= settings.min_df) & (F.col("df") <= F.lit(settings.max_df) * F.lit(n_docs)))
+    kept = allowed.orderBy(F.desc("total"), F.asc("term")).limit(settings.max_terms).collect()
+    if not kept:
+        raise ValueError("text vocabulary is empty: no term passes the document-frequency limits")
+    rows = [
+        (r["term"], i, r["df"], r["total"], math.log((1.0 + n_docs) / (1.0 + r["df"])) + 1.0)
+        for i, r in enumerate(sorted(kept, key=lambda r: _code_points(r["term"])))
+    ]
+    spark = corpus.sparkSession
+    return spark.createDataFrame(rows, "term string, term_index int, df bigint, total bigint, idf double")
 
-def _term_order():
-    from pyspark.sql import Window
 
-    return Window.orderBy("term")
+def _code_points(term: str) -> bytes:
+    # Spark orders strings by their UTF-8 bytes, which is code-point order.
+    return term.encode("utf-8")
 
 
 def require_terms(vocabulary: DataFrame) -> DataFrame:
+    """Fail on an empty vocabulary (a fitted one is never empty; a loaded one might be)."""
     if vocabulary.limit(1).count() == 0:
         raise ValueError("text vocabulary is empty: no term passes the document-frequency limits")
     return vocabulary

@@ -63,7 +63,7 @@ def vocabulary_for(spark: SparkSession, data_dir: str, inputs: Inputs, settings:
     history = R.labelled_rows(inputs.interactions)
 
     def build() -> DataFrame:
-        return T.require_terms(T.fit_vocabulary(T.training_corpus(inputs.descriptions, history), settings))
+        return T.fit_vocabulary(T.training_corpus(inputs.descriptions, history), settings)
 
     if not reuse:
         return build()

@@ -21,7 +21,7 @@ def text_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 def _vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     history = labelled_rows(read_table(spark, data_dir, "interactions"))
     corpus = T.training_corpus(read_table(spark, data_dir, "book_descriptions"), history)
-    return T.require_terms(T.fit_vocabulary(corpus))
+    return T.fit_vocabulary(corpus)
 
 
 def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
