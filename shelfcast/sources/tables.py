@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.sources.schemas import FLOAT_TYPES, TABLE_SCHEMAS
 
-# Text that a headed CSV uses for a missing value; they become null on read.
+# Tokens a headed CSV uses for a missing number or date; they become null on read. Text
+# columns keep every value as written: an unquoted empty field is null, a quoted "" is empty.
 CSV_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 
 
@@ -39,24 +40,31 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return apply_declared_types(spark.read.parquet(table_path(data_dir, table)), table)
 
 
-def read_csv_typed(spark: SparkSession, path: str, table: str, multiline: bool = False) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, table: str, multiline: bool = False, null_value: str = "") -> DataFrame:
     """Read a headed CSV file and apply ``table``'s declared types by column name.
 
     Every field is read as text first, so a supplied schema is never applied by position, and
     the usual missing-value tokens become null. ``multiline`` is needed for quoted prose with
     line breaks (descriptions); it makes a file unsplittable, so use it only there.
+    ``null_value`` is the text written for a missing value; with the default empty field an
+    empty text cannot be told from a missing one and both read as null.
     """
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("mode", "FAILFAST")
+        .option("nullValue", null_value)
         .csv(path)
     )
+    declared = dict(TABLE_SCHEMAS[table])
     cleaned = raw.select(
-        *[F.when(F.col(c).isin(*CSV_NULL_TOKENS), None).otherwise(F.col(c)).alias(c) for c in raw.columns]
+        *[
+            F.col(c) if declared.get(c) == "string" else
+            F.when(F.col(c).isin(*CSV_NULL_TOKENS), None).otherwise(F.col(c)).alias(c)
+            for c in raw.columns
+        ]
     )
-    declared = dict(TABLE_SCHEMAS[table])
     if "event_time" in declared:
         cleaned = cleaned.withColumn("event_time", F.to_timestamp_ntz(F.col("event_time")))
     return apply_declared_types(cleaned, table)
