@@ -187,3 +187,42 @@ def load_and_merge(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     """The enriched table with the genre links, genre list and descriptions beside it."""
     inputs = load_inputs(spark, data_dir)
     return inputs.merged, inputs.book_genres, inputs.genres, inputs.descriptions
+
+
+# The static feature rows without the TF-IDF map (whose weights the text tests check).
+STATIC_FEATURES_WITHOUT_WEIGHTS_SQL = """
+WITH interactions_typed AS (
+    SELECT row_id, user_id, book_id, CAST(has_read AS INTEGER) AS has_read,
+           CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END AS rating, event_time
+    FROM interactions
+),
+gm AS (SELECT avg(rating) AS g FROM interactions_typed WHERE has_read = 1),
+stacked AS (
+    SELECT 'train' AS source, * FROM interactions_typed
+    UNION ALL
+    SELECT 'test', row_id, user_id, book_id, NULL, NULL, NULL FROM test_pairs
+),
+joined AS (
+    SELECT s.*, r.gender, CASE WHEN isnan(CAST(r.age AS DOUBLE)) THEN NULL ELSE CAST(r.age AS DOUBLE) END AS age
+    FROM stacked s LEFT JOIN readers r ON r.user_id = s.user_id
+),
+med AS (SELECT median(age) AS m FROM joined),
+first_books AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY row_id) AS rn FROM books) WHERE rn = 1
+),
+gc AS (SELECT book_id, count(genre_id) AS c FROM book_genres GROUP BY book_id)
+SELECT j.source, j.row_id, j.user_id, j.book_id, j.has_read, j.rating, j.event_time,
+       coalesce(j.gender, '-1') AS gender, coalesce(j.age, (SELECT m FROM med)) AS age,
+       coalesce(b.author_id, -1) AS author_id,
+       coalesce(CASE WHEN isnan(CAST(b.publication_year AS DOUBLE)) THEN NULL ELSE CAST(b.publication_year AS DOUBLE) END, -1)
+           AS publication_year,
+       coalesce(b.language, '-1') AS language, coalesce(b.publisher, '-1') AS publisher,
+       coalesce(CASE WHEN isnan(CAST(b.avg_rating AS DOUBLE)) THEN NULL ELSE CAST(b.avg_rating AS DOUBLE) END,
+                (SELECT g FROM gm)) AS avg_rating,
+       coalesce(gc.c, 0) AS book_genres_count,
+       list_resize(coalesce(v.vector, []::FLOAT[]), 32, 0::FLOAT) AS vector
+FROM joined j
+LEFT JOIN first_books b ON b.book_id = j.book_id
+LEFT JOIN gc ON gc.book_id = j.book_id
+LEFT JOIN book_vectors v ON v.book_id = j.book_id
+"""

@@ -75,3 +75,12 @@ CASES = [
 def test_job_matches_sql(spark, data_root, scale, job, sql):
     data_dir = f"{data_root}/{scale}"
     assert_same_rows(job(spark, data_dir), duckdb_frame(data_dir, sql))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_static_features_match_sql(spark, data_root, scale):
+    from shelfcast.plans import prepare as P
+
+    data_dir = f"{data_root}/{scale}"
+    got = P.static_features(spark, data_dir, reuse_vocabulary=False).drop("tfidf")
+    assert_same_rows(got, duckdb_frame(data_dir, P.STATIC_FEATURES_WITHOUT_WEIGHTS_SQL))
