@@ -283,3 +283,28 @@ def narrow_numeric_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smallest numeric type for each numeric column of the interaction log."""
     interactions = read_table(spark, data_dir, "interactions")
     return E.narrowing_plan(spark, interactions, ["row_id", "user_id", "book_id", "has_read", "rating"])
+
+
+NARROW_NUMERIC_SCHEMA_SQL = """
+WITH t AS (
+    SELECT row_id, user_id, book_id, CAST(has_read AS INTEGER) AS has_read,
+           CASE WHEN isnan(CAST(rating AS DOUBLE)) THEN NULL ELSE CAST(rating AS DOUBLE) END AS rating
+    FROM interactions
+),
+p AS (
+    SELECT 'row_id' AS column_name, CAST(min(row_id) AS DOUBLE) AS lo, CAST(max(row_id) AS DOUBLE) AS hi, 'int' AS kind FROM t
+    UNION ALL SELECT 'user_id', min(user_id), max(user_id), 'int' FROM t
+    UNION ALL SELECT 'book_id', min(book_id), max(book_id), 'int' FROM t
+    UNION ALL SELECT 'has_read', min(has_read), max(has_read), 'int' FROM t
+    UNION ALL SELECT 'rating', min(rating), max(rating), 'float' FROM t
+)
+SELECT column_name, lo AS min_value, hi AS max_value,
+       CASE WHEN lo IS NULL THEN (CASE column_name WHEN 'has_read' THEN 'INT' WHEN 'rating' THEN 'DOUBLE' ELSE 'BIGINT' END)
+            WHEN kind = 'float' THEN
+                CASE WHEN lo > -3.4028234663852886e38 AND hi < 3.4028234663852886e38 THEN 'FLOAT' ELSE 'DOUBLE' END
+            WHEN lo > -128 AND hi < 127 THEN 'TINYINT'
+            WHEN lo > -32768 AND hi < 32767 THEN 'SMALLINT'
+            WHEN lo > -2147483648 AND hi < 2147483647 THEN 'INT'
+            ELSE 'BIGINT' END AS narrowed_type
+FROM p
+"""

@@ -134,3 +134,16 @@ SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_inde
        CAST(total AS BIGINT) AS total, ln((1 + (SELECT n FROM n)) / (1 + df)) + 1 AS idf
 FROM kept
 """
+
+
+# The reused vocabulary equals a fresh fit: term, index and idf.
+FITTED_TABLE_REUSE_SQL = f"""
+SELECT term, term_index, idf FROM ({TFIDF_VOCABULARY_SQL})
+"""
+
+# Positions 0..31 of each cached vector, cut or zero-padded; generated by rule.
+VECTOR_TO_COLUMNS_SQL = (
+    "SELECT book_id, "
+    + ", ".join(f"list_resize(coalesce(vector, []::FLOAT[]), 32, 0::FLOAT)[{i + 1}] AS vec_{i}" for i in range(32))
+    + " FROM book_vectors"
+)

@@ -54,6 +54,9 @@ CASES = [
     (SJ.split_side_rating_stats, SJ.SPLIT_SIDE_RATING_STATS_SQL),
     (XJ.embedding_features, XJ.EMBEDDING_FEATURES_SQL),
     (XJ.text_ngrams, XJ.TEXT_NGRAMS_SQL),
+    (XJ.fitted_table_reuse, XJ.FITTED_TABLE_REUSE_SQL),
+    (XJ.vector_to_columns, XJ.VECTOR_TO_COLUMNS_SQL),
+    (TJ.narrow_numeric_schema, TJ.NARROW_NUMERIC_SCHEMA_SQL),
     (XJ.tfidf_vocabulary, XJ.TFIDF_VOCABULARY_SQL),
     (XJ.embedding_backfill, XJ.EMBEDDING_BACKFILL_SQL),
     (EJ.regression_metrics, EJ.REGRESSION_METRICS_SQL),
