@@ -25,7 +25,7 @@ from shelfcast.functions.expr import (
     smoothed_mean,
     time_order_key,
 )
-from shelfcast.operators.rows import first_book_rows, labelled_rows
+from shelfcast.operators.rows import first_book_rows
 
 UNKNOWN_AUTHOR = -1
 RECENT_ROWS = 3
@@ -224,14 +224,25 @@ def whole_days(first: Column, last: Column) -> Column:
     return F.coalesce(F.greatest(days, F.lit(0)), F.lit(0)).cast("bigint")
 
 
-def user_temporal_table(history: DataFrame, g: Column) -> DataFrame:
-    """Per reader with history: the six recency and activity features, before defaults for
-    unseen readers (those come from :func:`attach_history_features`)."""
+USER_TEMPORAL_COLUMNS = [
+    "user_last_rating", "user_mean_recent_3", "user_recent_diff", "user_n_ratings", "user_days_active",
+    "user_reading_rate",
+]
+
+
+def user_table(history: DataFrame, g: Column) -> DataFrame:
+    """Per reader with history: rating mean, count and smoothed mean, and the six recency and
+    activity features, before defaults for unseen readers (those come from
+    :func:`attach_history_features`)."""
     agg = user_history_aggregates(history).join(user_recent_raw(history), "user_id", "left")
     recent = F.coalesce("recent_raw", "last_raw")
     days = whole_days(F.col("first_time"), F.col("last_time"))
+    mean = mean_of(F.col("rating_sum"), F.col("rating_n"))
     return agg.select(
         "user_id",
+        mean.alias("user_mean_rating"),
+        F.col("rating_n").alias("user_ratings_count"),
+        F.when(F.col("rating_n") > 0, smoothed_mean(mean, F.col("rating_n"), g)).alias("user_te"),
         F.coalesce("last_raw", g).alias("user_last_rating"),
         F.coalesce(recent, g).alias("user_mean_recent_3"),
         F.coalesce(recent - g, g).alias("user_recent_diff"),
@@ -241,6 +252,11 @@ def user_temporal_table(history: DataFrame, g: Column) -> DataFrame:
     )
 
 
+def user_temporal_table(history: DataFrame, g: Column) -> DataFrame:
+    """Per reader with history: the six recency and activity features."""
+    return user_table(history, g).select("user_id", *USER_TEMPORAL_COLUMNS)
+
+
 @dataclass
 class HistoryTables:
     """Fitted per-key tables; apply them with :func:`attach_history_features`."""
@@ -261,22 +277,7 @@ def fit_history(history: DataFrame, interactions: DataFrame, books: DataFrame, b
     ``interactions``, which may reach beyond ``history`` (for example past a time split).
     """
     g = global_mean(history)
-    user_agg = user_history_aggregates(history).join(user_recent_raw(history), "user_id", "left")
-    recent = F.coalesce("recent_raw", "last_raw")
-    days = whole_days(F.col("first_time"), F.col("last_time"))
-    user_mean = mean_of(F.col("rating_sum"), F.col("rating_n"))
-    users = user_agg.select(
-        "user_id",
-        user_mean.alias("user_mean_rating"),
-        F.col("rating_n").alias("user_ratings_count"),
-        F.when(F.col("rating_n") > 0, smoothed_mean(user_mean, F.col("rating_n"), g)).alias("user_te"),
-        F.coalesce("last_raw", g).alias("user_last_rating"),
-        F.coalesce(recent, g).alias("user_mean_recent_3"),
-        F.coalesce(recent - g, g).alias("user_recent_diff"),
-        F.col("rating_n").alias("user_n_ratings"),
-        days.alias("user_days_active"),
-        ratio_or_zero_divisor(F.col("rating_n"), days).alias("user_reading_rate"),
-    )
+    users = user_table(history, g)
     bsum = book_sums(history)
     book_mean = mean_of(F.col("rating_sum"), F.col("rating_n"))
     books_t = bsum.select(
@@ -369,7 +370,3 @@ def attach_history_features(frame: DataFrame, tables: HistoryTables) -> DataFram
         fill = tables.g if default == "g" else F.lit(default)
         filled[name] = F.coalesce(F.col(name), fill)
     return joined.withColumns(filled).select(*frame.columns, *HISTORY_FEATURES)
-
-
-def labelled_history(interactions: DataFrame) -> DataFrame:
-    return labelled_rows(interactions)
