@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SOURCE_TRAIN = "train"
@@ -76,24 +76,11 @@ def dense_positions(df: DataFrame, order_col: str = "row_id", name: str = "posit
     parts = df.repartitionByRange(order_col).withColumn("_part", F.spark_partition_id())
     counts = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a running sum over partition numbers gives each offset.
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(_partition_order()) - F.col("_n")).alias("_offset"),
-    )
-    local = F.rank().over(_within_partition(order_col))
+    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = counts.select("_part", (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
+    local = F.rank().over(Window.partitionBy("_part").orderBy(order_col))
     ranked = parts.withColumn("_local", local)
     return ranked.join(F.broadcast(offsets), "_part").select(
         *df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(name)
     )
 
-
-def _partition_order():
-    from pyspark.sql import Window
-
-    return Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _within_partition(order_col: str):
-    from pyspark.sql import Window
-
-    return Window.partitionBy("_part").orderBy(order_col)
