@@ -84,6 +84,17 @@ def embedding_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_cache_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vector cache made complete: cached vectors kept, and every described book without a
+    usable vector encoded now (on the executors, only those books), marked by origin."""
+    descriptions = read_table(spark, data_dir, "book_descriptions")
+    cached = read_table(spark, data_dir, "book_vectors")
+    missing = V.books_needing_vectors(descriptions, cached)
+    encoded = V.encode_texts(missing, lambda: V.HashingEncoder(dim=V.DEFAULT_DIM, max_tokens=V.MAX_TOKENS))
+    kept = cached.filter(F.col("vector").isNotNull()).select("book_id", "vector", F.lit("cached").alias("origin"))
+    return kept.unionByName(encoded.withColumn("origin", F.lit("encoded")))
+
+
 EMBEDDING_BACKFILL_SQL = """
 WITH first_desc AS (
     SELECT book_id, coalesce(description, '') AS description FROM (

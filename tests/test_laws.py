@@ -37,3 +37,13 @@ def test_embeddings_equal_direct_encoding(spark, data_root):
 def test_every_cached_vector_has_the_fixed_width(spark, data_root):
     df = XJ.embedding_features(spark, f"{data_root}/odd")
     assert df.filter(F.size("vector") != 32).count() == 0
+
+
+def test_cache_refresh_covers_every_described_book_once(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    refreshed = XJ.embedding_cache_refresh(spark, data_dir)
+    described = spark.read.parquet(f"{data_dir}/book_descriptions.parquet").select("book_id").distinct()
+    assert refreshed.groupBy("book_id").count().filter("count > 1").count() == 0
+    assert described.join(refreshed, "book_id", "left_anti").count() == 0
+    missing = XJ.embedding_backfill(spark, data_dir).count()
+    assert refreshed.filter("origin = 'encoded'").count() == missing
