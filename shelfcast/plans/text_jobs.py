@@ -30,8 +30,11 @@ def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per book with a description: L2-normalised TF-IDF weights of its last description."""
-    return T.tfidf_weights(read_table(spark, data_dir, "book_descriptions"), _vocabulary(spark, data_dir))
+    """Per book with a description: L2-normalised TF-IDF weights of its last description, over
+    the fitted vocabulary (the saved one when its inputs and settings are unchanged)."""
+    inputs = load_inputs(spark, data_dir)
+    vocabulary = vocabulary_for(spark, data_dir, inputs, T.VocabularySettings(), reuse=True)
+    return T.tfidf_weights(inputs.descriptions, vocabulary)
 
 
 def fitted_table_reuse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,13 +20,17 @@ def _typed_column(df: DataFrame, name: str, kind: str) -> Column:
     return col.alias(name)
 
 
-def apply_declared_types(df: DataFrame, table: str) -> DataFrame:
-    """Cast the declared columns of ``table`` by name, turning NaN into null; keep the others."""
+def apply_declared_types(df: DataFrame, table: str, require_all: bool = True) -> DataFrame:
+    """Cast the declared columns of ``table`` by name, turning NaN into null; keep the others.
+
+    A missing declared column is an error unless ``require_all`` is false (for tables whose
+    format is itself being checked, such as a submitted prediction file).
+    """
     declared = dict(TABLE_SCHEMAS[table])
     missing = [name for name in declared if name not in df.columns]
-    if missing:
+    if missing and require_all:
         raise ValueError(f"{table}: missing declared columns {missing}")
-    typed = [_typed_column(df, name, declared[name]) for name in declared]
+    typed = [_typed_column(df, name, declared[name]) for name in declared if name in df.columns]
     extras = [F.col(name) for name in df.columns if name not in declared]
     return df.select(*typed, *extras)
 
@@ -35,9 +39,9 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, table: str, require_all: bool = True) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet`` with the declared types applied."""
-    return apply_declared_types(spark.read.parquet(table_path(data_dir, table)), table)
+    return apply_declared_types(spark.read.parquet(table_path(data_dir, table)), table, require_all)
 
 
 def read_csv_typed(spark: SparkSession, path: str, table: str, multiline: bool = False, null_value: str = "") -> DataFrame:

@@ -200,3 +200,11 @@ def test_best_round_patience():
     assert best_round(losses, patience=3) == 6
     assert best_round(losses, patience=4) == 10
     assert best_round([1.0, 2.0], patience=50) == 1
+
+
+def test_evaluation_reports_a_missing_prediction_column(spark):
+    solution = spark.createDataFrame([(1, 10, 5.0, "public")], "user_id bigint, book_id bigint, rating double, stage string")
+    no_predictions = spark.createDataFrame([(1, 10)], "user_id bigint, book_id bigint")
+    rows = {r["stage"]: r for r in EV.evaluate_by_stage(spark, no_predictions, solution).collect()}
+    assert rows["public"]["format_ok"] is False and rows["public"]["matched_rows"] == 1
+    assert rows["public"]["mae"] is None and rows["private"]["mae"] == 0.0
