@@ -10,8 +10,10 @@ watermark, because each statistic is exact over all rows seen.
 Reader, book and implicit-feedback counts use Spark's own streaming aggregation (partially
 aggregated before the shuffle, so hot keys are cheap). The recency statistics need each
 reader's three latest rows in event order, which late rows can change; they are kept by
-``applyInPandasWithState`` with a bounded state per reader (three rows and a few scalars),
-fed in Arrow chunks so a very active reader never has to fit in memory at once.
+``applyInPandasWithState`` with a bounded state per reader (three rows and a few scalars).
+Before the shuffle to that state, every Arrow chunk of every input partition is reduced per
+reader (sums, time range, last rated row and last three rows), so a very active reader sends
+a few rows per chunk rather than all of its rows to the one task that owns its state.
 """
 
 from __future__ import annotations
@@ -26,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfcast.functions.expr import ratio_or_zero_divisor
-from shelfcast.operators.history import whole_days
 from shelfcast.sources.schemas import schema_ddl
 from shelfcast.sources.tables import apply_declared_types
 
@@ -99,11 +100,19 @@ RECENCY_STATE = (
     "rating_sum double, rating_n long, last_no_time boolean, last_t_us long, last_row long, last_rating double, "
     "first_us long, last_us long, recent string"
 )
-RECENCY_OUTPUT = (
-    "user_id long, rating_sum double, rating_n long, last_rating double, recent_raw double, "
-    "first_time timestamp_ntz, last_time timestamp_ntz"
-)
+RECENCY_OUTPUT = "user_id long, rating_sum double, rating_n long, last_rating double, recent_raw double, days_active long"
+DAY_MICROS = 86_400_000_000
 RECENT_ROWS = 3
+# Rows leaving the per-chunk combine: candidate rows for the ordered statistics, and partial
+# sums, counts and time range (in microseconds) carried on one row per reader and chunk. The
+# time range is never null (largest and smallest long stand for "no timed row"), so it
+# crosses Arrow as exact integers.
+PARTIAL_ROWS = (
+    "user_id long, row_id long, event_time timestamp_ntz, rating double, "
+    "part_sum double, part_n long, part_first long, part_last long"
+)
+_NO_FIRST = np.iinfo(np.int64).max
+_NO_LAST = np.iinfo(np.int64).min
 
 
 def _columns(chunk: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -135,12 +144,14 @@ def _update_recency(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupStat
     for chunk in chunks:
         no_time, t_us, row, rating = _columns(chunk)
         rated = ~np.isnan(rating)
-        rating_sum += float(rating[rated].sum())
-        rating_n += int(rated.sum())
-        timed = t_us[~no_time]
-        if timed.size:
-            first_us = int(timed.min()) if first_us is None else min(first_us, int(timed.min()))
-            last_us = int(timed.max()) if last_us is None else max(last_us, int(timed.max()))
+        rating_sum += float(chunk["part_sum"].sum())
+        rating_n += int(chunk["part_n"].sum())
+        first = int(chunk["part_first"].to_numpy(dtype=np.int64).min())
+        if first != _NO_FIRST:
+            first_us = first if first_us is None else min(first_us, first)
+        last_seen = int(chunk["part_last"].to_numpy(dtype=np.int64).max())
+        if last_seen != _NO_LAST:
+            last_us = last_seen if last_us is None else max(last_us, last_seen)
         if rated.any():
             pool = [a[rated] for a in (no_time, t_us, row, rating)]
             if last is not None:
@@ -151,7 +162,7 @@ def _update_recency(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupStat
             pool = tuple(np.concatenate([p, q]) for p, q in zip(kept, pool))
         kept = _last_rows(*pool, RECENT_ROWS)
     recent_ratings = kept[3][~np.isnan(kept[3])] if kept is not None else np.array([])
-    recent_raw = float(recent_ratings.mean()) if recent_ratings.size else None
+    recent_raw = float(recent_ratings.mean()) if recent_ratings.size else np.nan
     recent_json = None if kept is None else json.dumps(
         [[bool(a), int(b), int(c), None if np.isnan(d) else float(d)] for a, b, c, d in zip(*kept)]
     )
@@ -160,28 +171,66 @@ def _update_recency(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupStat
     else:
         l_nt, l_t, l_r, l_rating = bool(last[0][0]), int(last[1][0]), int(last[2][0]), float(last[3][0])
     state.update((rating_sum, rating_n, l_nt, l_t, l_r, l_rating, first_us, last_us, recent_json))
+    # Whole 24-hour periods from the first to the last timed row; 0 without timed rows.
+    days = 0 if first_us is None else (last_us - first_us) // DAY_MICROS
+    # Typed one-row arrays (NaN for a missing double) keep the frame cheap to build per reader.
     yield pd.DataFrame({
-        "user_id": [key[0]], "rating_sum": [rating_sum], "rating_n": [rating_n], "last_rating": [l_rating],
-        "recent_raw": [recent_raw], "first_time": [_micros_to_time(first_us)], "last_time": [_micros_to_time(last_us)],
+        "user_id": np.array([key[0]], dtype=np.int64),
+        "rating_sum": np.array([rating_sum]),
+        "rating_n": np.array([rating_n], dtype=np.int64),
+        "last_rating": np.array([np.nan if l_rating is None else l_rating]),
+        "recent_raw": np.array([recent_raw]),
+        "days_active": np.array([days], dtype=np.int64),
     })
 
 
-def _micros_to_time(us):
-    return None if us is None else pd.Timestamp(us, unit="us").to_pydatetime()
+def _combine_chunks(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per reader and chunk: the rows that can still be among its last three or be its last
+    rated row, with the chunk's rating sum, count and time range on its last row (others 0)."""
+    for chunk in chunks:
+        if chunk.empty:
+            continue
+        no_time, t_us, row, rating = _columns(chunk)
+        users = chunk["user_id"].to_numpy(dtype=np.int64)
+        order = np.lexsort((row, t_us, no_time, users))
+        users, no_time, t_us, rating = users[order], no_time[order], t_us[order], rating[order]
+        starts = np.flatnonzero(np.r_[True, users[1:] != users[:-1]])
+        ends = np.r_[starts[1:], users.size]
+        position = np.arange(users.size)
+        keep = position >= np.repeat(ends, ends - starts) - RECENT_ROWS
+        rated = ~np.isnan(rating)
+        last_rated = np.maximum.reduceat(np.where(rated, position, -1), starts)
+        keep[last_rated[last_rated >= 0]] = True
+        part_sum = np.zeros(users.size)
+        part_n = np.zeros(users.size, dtype=np.int64)
+        part_first = np.full(users.size, _NO_FIRST)
+        part_last = np.full(users.size, _NO_LAST)
+        tail = ends - 1
+        part_sum[tail] = np.add.reduceat(np.where(rated, rating, 0.0), starts)
+        part_n[tail] = np.add.reduceat(rated.astype(np.int64), starts)
+        part_first[tail] = np.minimum.reduceat(np.where(no_time, _NO_FIRST, t_us), starts)
+        part_last[tail] = np.maximum.reduceat(np.where(no_time, _NO_LAST, t_us), starts)
+        picked = chunk.iloc[order[keep]].reset_index(drop=True)[["user_id", "row_id", "event_time", "rating"]]
+        picked["part_sum"] = part_sum[keep]
+        picked["part_n"] = part_n[keep]
+        picked["part_first"] = part_first[keep]
+        picked["part_last"] = part_last[keep]
+        yield picked
 
 
 def recency_stream(stream: DataFrame) -> DataFrame:
     """Per reader with has_read = 1 rows: rating sum and count, last non-null rating in event
     order, mean of the three latest rows' ratings, first and last time; late rows reorder."""
     history = stream.filter(F.col("has_read") == 1).select("user_id", "row_id", "event_time", "rating")
-    return history.groupBy("user_id").applyInPandasWithState(
+    combined = history.mapInPandas(_combine_chunks, PARTIAL_ROWS)
+    return combined.groupBy("user_id").applyInPandasWithState(
         _update_recency, RECENCY_OUTPUT, RECENCY_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
 
 def recency_columns(table: DataFrame, g: Column) -> DataFrame:
     """Final recency features with the defaults of the batch job (g where nothing is rated)."""
-    days = whole_days(F.col("first_time"), F.col("last_time"))
+    days = F.col("days_active")
     recent = F.coalesce(F.col("recent_raw"), F.col("last_rating"))
     return table.select(
         "user_id",

@@ -3,6 +3,9 @@
 import datetime as dt
 import tempfile
 
+import numpy as np
+import pandas as pd
+
 from compare import assert_same_rows
 from shelfcast.operators import history as H
 from shelfcast.streaming import running_stats as RS
@@ -57,3 +60,35 @@ def test_streams_resume_and_equal_batch(spark):
     table = RS.current_table(spark, rout, "user_id")
     got = RS.recency_columns(table, RS.stream_global_mean(table))
     assert_same_rows(got, want.toPandas())
+
+
+def _event_order(frame):
+    frame = frame.assign(_no_time=frame["event_time"].isna(), _t=frame["event_time"].fillna(pd.Timestamp(0)))
+    return frame.sort_values(["user_id", "_no_time", "_t", "row_id"], kind="stable")
+
+
+def test_chunk_combine_keeps_every_ordered_statistic():
+    # Made-up history rows: reader 0 holds about a third of them; some ratings and times are null.
+    rng = np.random.default_rng(7)
+    n = 3000
+    users = np.where(rng.random(n) < 0.35, 0, rng.integers(1, 60, n))
+    times = pd.to_datetime("2020-01-01") + pd.to_timedelta(rng.integers(0, 10**6, n), unit="s")
+    raw = pd.DataFrame({
+        "user_id": users.astype("int64"),
+        "row_id": rng.permutation(n).astype("int64"),
+        "event_time": pd.Series(times).where(rng.random(n) > 0.1),
+        "rating": pd.Series(rng.integers(0, 11, n).astype(float)).where(rng.random(n) > 0.2),
+    })
+    chunks = [raw.iloc[i:i + 400] for i in range(0, n, 400)]
+    combined = pd.concat(list(RS._combine_chunks(iter(chunks))), ignore_index=True)
+    assert (combined["user_id"] == 0).sum() <= 4 * len(chunks) < (raw["user_id"] == 0).sum() / 10
+    assert combined["part_sum"].sum() == raw["rating"].sum()
+    assert combined["part_n"].sum() == raw["rating"].notna().sum()
+    for user, rows in raw.groupby("user_id"):
+        part = combined[combined["user_id"] == user]
+        want, got = _event_order(rows), _event_order(part)
+        assert list(got["row_id"].tail(3)) == list(want["row_id"].tail(3))
+        rated_want, rated_got = want[want["rating"].notna()], got[got["rating"].notna()]
+        assert list(rated_got["row_id"].tail(1)) == list(rated_want["row_id"].tail(1))
+        timed = rows["event_time"].dropna().astype("datetime64[us]").astype("int64")
+        assert part["part_first"].min() == timed.min() and part["part_last"].max() == timed.max()
