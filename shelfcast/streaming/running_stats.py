@@ -97,80 +97,82 @@ def implicit_feedback_columns(table: DataFrame) -> DataFrame:
 
 
 RECENCY_STATE = (
-    "rating_sum double, rating_n long, last_no_time boolean, last_t_us long, last_row long, last_rating double, "
+    "rating_sum double, rating_n long, last_key long, last_row long, last_rating double, "
     "first_us long, last_us long, recent string"
 )
 RECENCY_OUTPUT = "user_id long, rating_sum double, rating_n long, last_rating double, recent_raw double, days_active long"
 DAY_MICROS = 86_400_000_000
 RECENT_ROWS = 3
+_NO_FIRST = np.iinfo(np.int64).max
+_NO_LAST = np.iinfo(np.int64).min
+# Event order is (time_key, row_id) ascending, where time_key is the time in microseconds and
+# the largest long for a missing time: null times sort last, ties go by row position.
+_NULL_TIME_KEY = _NO_FIRST
 # Rows leaving the per-chunk combine: candidate rows for the ordered statistics, and partial
-# sums, counts and time range (in microseconds) carried on one row per reader and chunk. The
-# time range is never null (largest and smallest long stand for "no timed row"), so it
-# crosses Arrow as exact integers.
+# sums, counts and time range (in microseconds) carried on one row per reader and chunk. Every
+# column is a plain number (the largest and smallest long stand for "no timed row"), so rows
+# cross Arrow as exact integers and need no timestamp conversion per reader.
 PARTIAL_ROWS = (
-    "user_id long, row_id long, event_time timestamp_ntz, rating double, "
+    "user_id long, row_id long, time_key long, rating double, "
     "part_sum double, part_n long, part_first long, part_last long"
 )
-_NO_FIRST = np.iinfo(np.int64).max
-_NO_LAST = np.iinfo(np.int64).min
 
 
-def _columns(chunk: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Event-order key arrays (null time flag, time in microseconds, row position) and ratings."""
+def _time_keys(chunk: pd.DataFrame) -> np.ndarray:
     times = chunk["event_time"].to_numpy(dtype="datetime64[us]")
-    no_time = np.isnat(times)
-    t_us = np.where(no_time, 0, times.astype(np.int64))
-    return no_time, t_us, chunk["row_id"].to_numpy(dtype=np.int64), chunk["rating"].to_numpy(dtype=np.float64)
+    return np.where(np.isnat(times), _NULL_TIME_KEY, times.astype(np.int64))
 
 
-def _last_rows(no_time, t_us, row, rating, n):
-    """The n last rows in event order: time ascending, null times last, ties by row position."""
-    order = np.lexsort((row, t_us, no_time))[-n:]
-    return no_time[order], t_us[order], row[order], rating[order]
+def _last_rows(time_key, row, rating, n):
+    """The n last rows in event order."""
+    order = np.lexsort((row, time_key))[-n:]
+    return time_key[order], row[order], rating[order]
 
 
 def _update_recency(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.exists:
-        (rating_sum, rating_n, l_nt, l_t, l_r, l_rating, first_us, last_us, recent) = state.get
+        (rating_sum, rating_n, l_key, l_row, l_rating, first_us, last_us, recent) = state.get
         kept = None
         if recent:
             columns = list(zip(*json.loads(recent)))
-            kept = (np.array(columns[0], dtype=bool), np.array(columns[1], dtype=np.int64),
-                    np.array(columns[2], dtype=np.int64), np.array(columns[3], dtype=np.float64))
-        last = None if l_r is None else (np.array([l_nt], dtype=bool), np.array([l_t], dtype=np.int64),
-                                         np.array([l_r], dtype=np.int64), np.array([l_rating], dtype=np.float64))
+            kept = (np.array(columns[0], dtype=np.int64), np.array(columns[1], dtype=np.int64),
+                    np.array([np.nan if v is None else v for v in columns[2]], dtype=np.float64))
+        last = None if l_row is None else (np.array([l_key], dtype=np.int64), np.array([l_row], dtype=np.int64),
+                                           np.array([l_rating], dtype=np.float64))
     else:
         rating_sum, rating_n, first_us, last_us, kept, last = 0.0, 0, None, None, None, None
     for chunk in chunks:
-        no_time, t_us, row, rating = _columns(chunk)
-        rated = ~np.isnan(rating)
-        rating_sum += float(chunk["part_sum"].sum())
-        rating_n += int(chunk["part_n"].sum())
+        time_key = chunk["time_key"].to_numpy(dtype=np.int64)
+        row = chunk["row_id"].to_numpy(dtype=np.int64)
+        rating = chunk["rating"].to_numpy(dtype=np.float64)
+        rating_sum += float(chunk["part_sum"].to_numpy().sum())
+        rating_n += int(chunk["part_n"].to_numpy().sum())
         first = int(chunk["part_first"].to_numpy(dtype=np.int64).min())
         if first != _NO_FIRST:
             first_us = first if first_us is None else min(first_us, first)
         last_seen = int(chunk["part_last"].to_numpy(dtype=np.int64).max())
         if last_seen != _NO_LAST:
             last_us = last_seen if last_us is None else max(last_us, last_seen)
+        rated = ~np.isnan(rating)
         if rated.any():
-            pool = [a[rated] for a in (no_time, t_us, row, rating)]
+            pool = [a[rated] for a in (time_key, row, rating)]
             if last is not None:
                 pool = [np.concatenate([p, q]) for p, q in zip(last, pool)]
             last = _last_rows(*pool, 1)
-        pool = (no_time, t_us, row, rating)
+        pool = (time_key, row, rating)
         if kept is not None:
             pool = tuple(np.concatenate([p, q]) for p, q in zip(kept, pool))
         kept = _last_rows(*pool, RECENT_ROWS)
-    recent_ratings = kept[3][~np.isnan(kept[3])] if kept is not None else np.array([])
+    recent_ratings = kept[2][~np.isnan(kept[2])] if kept is not None else np.array([])
     recent_raw = float(recent_ratings.mean()) if recent_ratings.size else np.nan
     recent_json = None if kept is None else json.dumps(
-        [[bool(a), int(b), int(c), None if np.isnan(d) else float(d)] for a, b, c, d in zip(*kept)]
+        [[int(a), int(b), None if np.isnan(c) else float(c)] for a, b, c in zip(*kept)]
     )
     if last is None:
-        l_nt = l_t = l_r = l_rating = None
+        l_key = l_row = l_rating = None
     else:
-        l_nt, l_t, l_r, l_rating = bool(last[0][0]), int(last[1][0]), int(last[2][0]), float(last[3][0])
-    state.update((rating_sum, rating_n, l_nt, l_t, l_r, l_rating, first_us, last_us, recent_json))
+        l_key, l_row, l_rating = int(last[0][0]), int(last[1][0]), float(last[2][0])
+    state.update((rating_sum, rating_n, l_key, l_row, l_rating, first_us, last_us, recent_json))
     # Whole 24-hour periods from the first to the last timed row; 0 without timed rows.
     days = 0 if first_us is None else (last_us - first_us) // DAY_MICROS
     # Typed one-row arrays (NaN for a missing double) keep the frame cheap to build per reader.
@@ -190,10 +192,12 @@ def _combine_chunks(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for chunk in chunks:
         if chunk.empty:
             continue
-        no_time, t_us, row, rating = _columns(chunk)
         users = chunk["user_id"].to_numpy(dtype=np.int64)
-        order = np.lexsort((row, t_us, no_time, users))
-        users, no_time, t_us, rating = users[order], no_time[order], t_us[order], rating[order]
+        time_key = _time_keys(chunk)
+        row = chunk["row_id"].to_numpy(dtype=np.int64)
+        rating = chunk["rating"].to_numpy(dtype=np.float64)
+        order = np.lexsort((row, time_key, users))
+        users, time_key, row, rating = users[order], time_key[order], row[order], rating[order]
         starts = np.flatnonzero(np.r_[True, users[1:] != users[:-1]])
         ends = np.r_[starts[1:], users.size]
         position = np.arange(users.size)
@@ -201,6 +205,7 @@ def _combine_chunks(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rated = ~np.isnan(rating)
         last_rated = np.maximum.reduceat(np.where(rated, position, -1), starts)
         keep[last_rated[last_rated >= 0]] = True
+        timed = time_key != _NULL_TIME_KEY
         part_sum = np.zeros(users.size)
         part_n = np.zeros(users.size, dtype=np.int64)
         part_first = np.full(users.size, _NO_FIRST)
@@ -208,14 +213,13 @@ def _combine_chunks(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tail = ends - 1
         part_sum[tail] = np.add.reduceat(np.where(rated, rating, 0.0), starts)
         part_n[tail] = np.add.reduceat(rated.astype(np.int64), starts)
-        part_first[tail] = np.minimum.reduceat(np.where(no_time, _NO_FIRST, t_us), starts)
-        part_last[tail] = np.maximum.reduceat(np.where(no_time, _NO_LAST, t_us), starts)
-        picked = chunk.iloc[order[keep]].reset_index(drop=True)[["user_id", "row_id", "event_time", "rating"]]
-        picked["part_sum"] = part_sum[keep]
-        picked["part_n"] = part_n[keep]
-        picked["part_first"] = part_first[keep]
-        picked["part_last"] = part_last[keep]
-        yield picked
+        part_first[tail] = np.minimum.reduceat(np.where(timed, time_key, _NO_FIRST), starts)
+        part_last[tail] = np.maximum.reduceat(np.where(timed, time_key, _NO_LAST), starts)
+        yield pd.DataFrame({
+            "user_id": users[keep], "row_id": row[keep], "time_key": time_key[keep], "rating": rating[keep],
+            "part_sum": part_sum[keep], "part_n": part_n[keep],
+            "part_first": part_first[keep], "part_last": part_last[keep],
+        })
 
 
 def recency_stream(stream: DataFrame) -> DataFrame:

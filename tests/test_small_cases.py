@@ -167,7 +167,7 @@ def test_regression_metrics(spark):
 PAIRS = [(1, 1, 10), (2, 1, 11), (3, 2, 10), (4, 3, 12)]
 
 
-def _checks(spark, sub_rows):
+def _rule_failures(spark, sub_rows):
     pairs = spark.createDataFrame(PAIRS, "row_id bigint, user_id bigint, book_id bigint")
     sub = spark.createDataFrame(sub_rows, "row_id bigint, user_id bigint, book_id bigint, rating_predict double")
     return {r["rule"]: r["failing_rows"] for r in EV.validate_predictions(spark, sub, pairs).collect()}
@@ -175,13 +175,13 @@ def _checks(spark, sub_rows):
 
 def test_validate_predictions_catches_each_fault(spark):
     good = [(1, 1, 10, 0.0), (2, 1, 11, 10.0), (3, 2, 10, 5.0), (4, 3, 12, 7.5)]
-    assert set(_checks(spark, good).values()) == {0}
-    missing = _checks(spark, good[:3])
+    assert set(_rule_failures(spark, good).values()) == {0}
+    missing = _rule_failures(spark, good[:3])
     assert missing["row_count"] == 1 and missing["same_order"] == 1
-    assert _checks(spark, [good[0], (2, 1, 11, None)] + good[2:])["no_nulls"] == 1
-    swapped = _checks(spark, [good[1][:1] + good[0][1:], good[0][:1] + good[1][1:]] + good[2:])
+    assert _rule_failures(spark, [good[0], (2, 1, 11, None)] + good[2:])["no_nulls"] == 1
+    swapped = _rule_failures(spark, [good[1][:1] + good[0][1:], good[0][:1] + good[1][1:]] + good[2:])
     assert swapped["same_order"] == 2
-    assert _checks(spark, good[:3] + [(4, 3, 12, 10.01)])["in_range"] == 1
+    assert _rule_failures(spark, good[:3] + [(4, 3, 12, 10.01)])["in_range"] == 1
 
 
 def test_format_report_catches_each_fault(spark):

@@ -63,8 +63,10 @@ def test_streams_resume_and_equal_batch(spark):
 
 
 def _event_order(frame):
+    if "time_key" in frame:
+        return frame.sort_values(["time_key", "row_id"], kind="stable")
     frame = frame.assign(_no_time=frame["event_time"].isna(), _t=frame["event_time"].fillna(pd.Timestamp(0)))
-    return frame.sort_values(["user_id", "_no_time", "_t", "row_id"], kind="stable")
+    return frame.sort_values(["_no_time", "_t", "row_id"], kind="stable")
 
 
 def test_chunk_combine_keeps_every_ordered_statistic():
