@@ -352,13 +352,12 @@ HISTORY_DEFAULTS = {
 }
 
 
-def attach_history_features(frame: DataFrame, tables: HistoryTables) -> DataFrame:
-    """Add the 20 history features to ``frame`` (which needs user_id, book_id, author_id),
-    filled with their defaults, so that no feature is null. Rows are neither dropped nor
-    repeated: every fitted table has one row per key."""
-    affinity = user_genre_affinity(frame, tables.book_genres, tables.user_genres, tables.g)
+def history_feature_rows(keys: DataFrame, tables: HistoryTables) -> DataFrame:
+    """The 20 history features, filled with their defaults, for each row of ``keys``
+    (user_id, book_id, author_id; keys may be null and then take the defaults)."""
+    affinity = user_genre_affinity(keys, tables.book_genres, tables.user_genres, tables.g)
     joined = (
-        frame.join(tables.users, "user_id", "left")
+        keys.join(tables.users, "user_id", "left")
         .join(tables.implicit, "user_id", "left")
         .join(tables.books, "book_id", "left")
         .join(tables.authors, "author_id", "left")
@@ -369,4 +368,25 @@ def attach_history_features(frame: DataFrame, tables: HistoryTables) -> DataFram
         default = HISTORY_DEFAULTS[name]
         fill = tables.g if default == "g" else F.lit(default)
         filled[name] = F.coalesce(F.col(name), fill)
-    return joined.withColumns(filled).select(*frame.columns, *HISTORY_FEATURES)
+    return joined.withColumns(filled).select(*keys.columns, *HISTORY_FEATURES)
+
+
+HISTORY_KEYS = ["user_id", "book_id", "author_id"]
+
+
+def attach_history_features(frame: DataFrame, tables: HistoryTables) -> DataFrame:
+    """Add the 20 history features to ``frame`` (which needs user_id, book_id, author_id),
+    filled with their defaults, so that no feature is null. Rows are neither dropped nor
+    repeated.
+
+    The per-key lookups run on the frame's distinct (user_id, book_id, author_id) keys, a
+    narrow table, and the result joins back to the frame once (null-safe on all three keys).
+    The frame's own columns, which may be wide (text weights, vectors), are shuffled once
+    rather than once per lookup key.
+    """
+    keys = frame.select(*HISTORY_KEYS).distinct()
+    features = history_feature_rows(keys, tables).select(
+        *[F.col(k).alias(f"_k_{k}") for k in HISTORY_KEYS], *HISTORY_FEATURES
+    )
+    match = [frame[k].eqNullSafe(features[f"_k_{k}"]) for k in HISTORY_KEYS]
+    return frame.join(features, match, "left").select(*frame.columns, *HISTORY_FEATURES)
