@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from shelfcast.functions.expr import (
     SMOOTHING_MIN_COUNT,
@@ -353,8 +354,8 @@ HISTORY_DEFAULTS = {
 
 
 def history_feature_rows(keys: DataFrame, tables: HistoryTables) -> DataFrame:
-    """The 20 history features, filled with their defaults, for each row of ``keys``
-    (user_id, book_id, author_id; keys may be null and then take the defaults)."""
+    """``keys`` with the 20 history features, filled with their defaults (needs user_id, book_id
+    and author_id; a null key takes the defaults)."""
     affinity = user_genre_affinity(keys, tables.book_genres, tables.user_genres, tables.g)
     joined = (
         keys.join(tables.users, "user_id", "left")
@@ -374,16 +375,22 @@ def history_feature_rows(keys: DataFrame, tables: HistoryTables) -> DataFrame:
 HISTORY_KEYS = ["user_id", "book_id", "author_id"]
 
 
+def _carries_nested_columns(frame: DataFrame) -> bool:
+    return any(isinstance(f.dataType, (ArrayType, MapType, StructType)) for f in frame.schema.fields)
+
+
 def attach_history_features(frame: DataFrame, tables: HistoryTables) -> DataFrame:
     """Add the 20 history features to ``frame`` (which needs user_id, book_id, author_id),
     filled with their defaults, so that no feature is null. Rows are neither dropped nor
     repeated.
 
-    The per-key lookups run on the frame's distinct (user_id, book_id, author_id) keys, a
-    narrow table, and the result joins back to the frame once (null-safe on all three keys).
-    The frame's own columns, which may be wide (text weights, vectors), are shuffled once
-    rather than once per lookup key.
+    The lookups join on four different keys, and each join moves the rows it is given. A flat
+    frame (ids and scalars) is joined directly. A frame with nested columns (text weights,
+    vectors), whose rows are wide, is not moved once per key: the lookups run on its distinct
+    (user_id, book_id, author_id) keys and the result joins back once, null-safe on all three.
     """
+    if not _carries_nested_columns(frame):
+        return history_feature_rows(frame, tables)
     keys = frame.select(*HISTORY_KEYS).distinct()
     features = history_feature_rows(keys, tables).select(
         *[F.col(k).alias(f"_k_{k}") for k in HISTORY_KEYS], *HISTORY_FEATURES

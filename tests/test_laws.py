@@ -47,3 +47,28 @@ def test_cache_refresh_covers_every_described_book_once(spark, data_root):
     assert described.join(refreshed, "book_id", "left_anti").count() == 0
     missing = XJ.embedding_backfill(spark, data_dir).count()
     assert refreshed.filter("origin = 'encoded'").count() == missing
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_history_features_of_wide_frames_equal_direct_joins(spark, data_root, scale):
+    from compare import assert_same_rows
+    from shelfcast.operators import history as H
+    from shelfcast.sources.tables import read_table
+
+    data_dir = f"{data_root}/{scale}"
+    interactions = read_table(spark, data_dir, "interactions")
+    history = interactions.filter("has_read = 1")
+    books = read_table(spark, data_dir, "books")
+    tables = H.fit_history(history, interactions, books, read_table(spark, data_dir, "book_genres"))
+    # Every third pair loses its author and every fifth its book, so null keys are covered;
+    # repeated pairs come from stacking the test pairs twice.
+    pairs = H.with_author(read_table(spark, data_dir, "test_pairs"), books).select(
+        "row_id", "user_id",
+        F.when(F.col("row_id") % 5 != 0, F.col("book_id")).alias("book_id"),
+        F.when(F.col("row_id") % 3 != 0, F.col("author_id")).alias("author_id"),
+    )
+    pairs = pairs.unionByName(pairs)
+    flat = H.attach_history_features(pairs, tables)
+    wide = H.attach_history_features(pairs.withColumn("payload", F.array(F.col("row_id"))), tables)
+    assert "payload" in wide.columns
+    assert_same_rows(wide.drop("payload"), flat.toPandas())
