@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Part of every saved-table record: raise it when a change alters what saved tables contain,
 # so tables written by an earlier version are rebuilt instead of reused.
-TABLE_FORMAT = 2
+TABLE_FORMAT = 3
 
 
 class MissingTableError(FileNotFoundError):
@@ -60,17 +60,25 @@ def write_csv_ordered(df: DataFrame, path: str, order_col: str, columns: list[st
     ordered.write.mode("overwrite").option("header", True).csv(path)
 
 
-def input_versions(spark: SparkSession, paths: list[str]) -> list[dict]:
-    """Path, size and modification time of every file below ``paths`` (file contents unread)."""
+def input_versions(spark: SparkSession, paths: list[str]) -> dict:
+    """A fingerprint of every file below ``paths`` (file contents unread): the number of files,
+    their total size, and an order-independent sum of 64-bit hashes of each file's path, size
+    and modification time. Any added, removed, resized or rewritten file changes it; the
+    listing is reduced by Spark, so only three numbers reach the driver however many files
+    there are."""
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
         .load(paths)
-        .select("path", "length", F.col("modificationTime").cast("string").alias("mtime"))
-        .orderBy("path")
-        .collect()
+        .select("path", "length", "modificationTime")
     )
-    return [row.asDict() for row in listing]
+    digest = F.xxhash64(F.col("path"), F.col("length"), F.col("modificationTime")).cast("decimal(38,0)")
+    row = listing.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("length").alias("bytes"),
+        F.sum(digest).cast("string").alias("fingerprint"),
+    ).first()
+    return {"files": row["files"], "bytes": row["bytes"], "fingerprint": row["fingerprint"]}
 
 
 def write_manifest(spark: SparkSession, path: str, manifest: dict) -> None:

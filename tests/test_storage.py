@@ -55,3 +55,21 @@ def test_prediction_file_keeps_row_order_and_nulls(spark):
     assert back == [(1, 1, 1, None), (2, 2, 2, 10.0), (3, 3, 1, 2.5)]
     with open(next(__import__("glob").iglob(f"{path}/part-*.csv"))) as fh:
         assert fh.readline().strip() == "user_id,book_id,rating_predict"
+
+
+def test_input_fingerprint_changes_with_any_file_and_only_then(spark):
+    import os
+    import time
+
+    folder = tempfile.mkdtemp(prefix="shelfcast-fingerprint-")
+    spark.range(10).coalesce(1).write.mode("append").parquet(f"{folder}/t")
+    first = storage.input_versions(spark, [f"{folder}/t"])
+    assert first == storage.input_versions(spark, [f"{folder}/t"])
+    assert first["files"] >= 1 and first["bytes"] > 0
+    spark.range(5).coalesce(1).write.mode("append").parquet(f"{folder}/t")
+    added = storage.input_versions(spark, [f"{folder}/t"])
+    assert added["files"] == first["files"] + 1 and added != first
+    part = next(f for f in sorted(os.listdir(f"{folder}/t")) if f.endswith(".parquet"))
+    later = time.time() + 5
+    os.utime(f"{folder}/t/{part}", (later, later))
+    assert storage.input_versions(spark, [f"{folder}/t"]) != added
