@@ -73,3 +73,25 @@ def test_input_fingerprint_changes_with_any_file_and_only_then(spark):
     later = time.time() + 5
     os.utime(f"{folder}/t/{part}", (later, later))
     assert storage.input_versions(spark, [f"{folder}/t"]) != added
+
+
+def test_ordered_part_files_read_back_in_row_order(spark):
+    from shelfcast.plans.evaluation_jobs import read_predictions, write_predictions
+
+    # Later rows have longer readers' ids, so later part files are larger; read tasks are
+    # packed largest first, which is not the order of the part names.
+    rows = [(i, i * 10 ** (i // 40), 7 + i % 3, None if i % 17 == 0 else float(i % 11)) for i in range(1, 401)]
+    df = spark.createDataFrame(rows, "row_id bigint, user_id bigint, book_id bigint, rating_predict double")
+    path = tempfile.mkdtemp(prefix="shelfcast-parts-") + "/p"
+    # Small read splits, and no merging of the small sorted ranges into one output file.
+    settings = {"spark.sql.files.maxPartitionBytes": "2048", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        write_predictions(df.repartition(6), path, single_file=False)
+        assert len(__import__("glob").glob(f"{path}/part-*.csv")) > 1
+        back = [tuple(r) for r in read_predictions(spark, path).orderBy("ordinal").collect()]
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert back == [(n, u, b, p) for n, (_, u, b, p) in enumerate(rows, start=1)]
