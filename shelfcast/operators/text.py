@@ -13,8 +13,11 @@ from __future__ import annotations
 import math
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from shelfcast.functions.expr import unigrams_and_bigrams, word_tokens
 from shelfcast.operators.rows import keep_last
@@ -121,14 +124,31 @@ def tfidf_weights(descriptions: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def tfidf_dense(tfidf: str, size: int):
-    """Dense array of ``size`` weights from a term-index map (zeros where absent).
+def tfidf_dense(tfidf: str, size: int) -> Column:
+    """Dense ``array<double>`` of ``size`` weights from a term-index map (zeros where absent;
+    a null map gives zeros, indices outside [0, size) are ignored).
 
-    One map lookup per position, listed out rather than written as a lambda over a sequence:
-    whole-stage code generation compiles the lookups, while a higher-order function's lambda
-    runs interpreted for every position of every row (about 3.5 times slower here).
+    Each Arrow batch of maps is scattered into a zero matrix with numpy, one vectorised step per
+    batch. Built-in alternatives were measured on 327k rows: a lambda over a sequence runs
+    interpreted (three times slower), and 500 listed map lookups outgrow the JVM's method size
+    limit inside whole-stage code generation, so Spark logs a failed compile and falls back.
     """
-    if size == 0:
-        return F.array().cast("array<double>")
-    weights = F.col(tfidf)
-    return F.array(*[F.coalesce(weights[i], F.lit(0.0)) for i in range(size)])
+    return _scatter(size)(F.map_keys(F.col(tfidf)), F.map_values(F.col(tfidf)))
+
+
+def _scatter(size: int):
+    @pandas_udf("array<double>")
+    def scatter(keys: pd.Series, values: pd.Series) -> pd.Series:
+        present = keys.notna().to_numpy()
+        lengths = np.zeros(len(keys), dtype=np.int64)
+        lengths[present] = keys[present].map(len).to_numpy()
+        dense = np.zeros((len(keys), size))
+        if lengths.sum():
+            rows = np.repeat(np.arange(len(keys)), lengths)
+            cols = np.concatenate(keys[present].to_numpy()).astype(np.int64)
+            weights = np.concatenate(values[present].to_numpy()).astype(np.float64)
+            inside = (cols >= 0) & (cols < size)
+            dense[rows[inside], cols[inside]] = weights[inside]
+        return pd.Series(list(dense))
+
+    return scatter

@@ -213,6 +213,12 @@ def test_evaluation_reports_a_missing_prediction_column(spark):
 def test_dense_text_weights_place_each_weight_at_its_index(spark):
     from shelfcast.operators.text import tfidf_dense
 
-    df = spark.createDataFrame([(1, {1: 0.5, 3: 0.25}), (2, {}), (3, {0: 1.0, 4: 0.75})], "id int, tfidf map<int,double>")
+    df = spark.createDataFrame(
+        [(1, {1: 0.5, 3: 0.25}), (2, {}), (3, {0: 1.0, 4: 0.75}), (4, None), (5, {2: 0.5, 7: 9.0})],
+        "id int, tfidf map<int,double>",
+    )
     got = {r["id"]: r["d"] for r in df.select("id", tfidf_dense("tfidf", 5).alias("d")).collect()}
-    assert got == {1: [0.0, 0.5, 0.0, 0.25, 0.0], 2: [0.0] * 5, 3: [1.0, 0.0, 0.0, 0.0, 0.75]}
+    assert got == {
+        1: [0.0, 0.5, 0.0, 0.25, 0.0], 2: [0.0] * 5, 3: [1.0, 0.0, 0.0, 0.0, 0.75], 4: [0.0] * 5,
+        5: [0.0, 0.0, 0.5, 0.0, 0.0],
+    }
