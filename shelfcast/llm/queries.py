@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import byte_bpe, jaccard_join, packing, quality_forest, repeated_windows, toxicity, url_models
+from shelfcast.llm import (
+    byte_bpe,
+    jaccard_join,
+    line_spread,
+    neighbours,
+    packing,
+    private_spans,
+    quality_forest,
+    repeated_windows,
+    toxicity,
+    url_models,
+)
 from shelfcast.sources.tables import table_path
 
 # Hosts with a path start, and what becomes of their pages; subdomains are included.
@@ -69,3 +80,22 @@ def without_repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document stands in earlier ones, and a digest of what is left."""
     kept = repeated_windows.remove_repeated_windows(read_corpus(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def without_widespread_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that stand on many sites."""
+    return line_spread.remove_widespread_lines(read_corpus(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest vectors of every twentieth vector, among all others."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where personal data stands in every document, counted by kind."""
+    documents = read_corpus(spark, data_dir, "documents")
+    found = private_spans.find_spans(documents, private_spans.learn_tagger(documents))
+    counts = [F.regexp_count("base_spans", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in private_spans.KINDS]
+    return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")
