@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import functools
 import os
 from collections.abc import Iterator
 
@@ -13,6 +12,8 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame
 
+from shelfcast.llm.worker_state import held
+
 # The split pattern that the rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # No match of the split pattern spans these places: it ends before white space that follows a
@@ -23,7 +24,6 @@ PIECE_CHARS = 100_000
 BATCH_CHARS = 2_000_000
 
 
-@functools.lru_cache(maxsize=2)
 def load_encoding(folder: str | None, rank_file: str = RANK_FILE) -> tiktoken.Encoding:
     """The encoding of a rank file; without a folder, TOKENIZER_DIR of this process names it."""
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], rank_file)
@@ -60,7 +60,7 @@ def encode_documents(documents: DataFrame, folder: str | None = None, rank_file:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(folder, rank_file)
+        encoding = held(("ranks", folder, rank_file), lambda: load_encoding(folder, rank_file))
         for batch in batches:
             lengths = pc.fill_null(pc.utf8_length(batch["text"]), 0).to_pylist()
             start = 0

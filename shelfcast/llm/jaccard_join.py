@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.graph import connected_components
 from shelfcast.llm.packed import PackedTexts, mix, ngram_hashes, packed, row_of
+from shelfcast.llm.worker_state import held
 
 SHINGLE_WORDS = 3
 MIN_PERCENT = 90
@@ -158,6 +159,7 @@ def near_duplicates(
     texts = texts.withColumns({"text_hash": F.xxhash64("text"), "id": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST))})
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held("shingles")
         for batch in batches:
             for part in packed(batch["text"]):
                 values, firsts = shingle_sets(part, shingle_words)
@@ -173,6 +175,7 @@ def near_duplicates(
                 )
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held("shingles")
         for batch in batches:
             for part in packed(batch["text"]):
                 values, firsts = shingle_sets(part, shingle_words)

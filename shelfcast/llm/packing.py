@@ -9,11 +9,11 @@ multiset fits exactly is filled up by cutting one document, so no sequence needs
 from __future__ import annotations
 
 import bisect
-import functools
 import os
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +21,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from shelfcast.llm.packed import packed
+from shelfcast.llm.packed import PackedTexts, packed
+from shelfcast.llm.worker_state import held
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 WINDOW = 2048
 END_ID = 1
 ID_BYTES = 4
 POOL_PIECES = 4096
-CACHED_WORDS = 1_000_000
+KNOWN_WORDS = 4_000_000
+KNOWN_PARTS = 200_000
+JOINED_WORDS = 50
+SLICE_BYTES = 4 << 20
 FLUSH_BYTES = 4 << 20
 
 PRINTABLE = re.compile(rb"[!-~]+")
@@ -41,54 +45,73 @@ Piece = tuple[object, int, bytes, int]  # doc_id, start within the document, ids
 class WordTokenizer:
     """Token ids of texts for a lower-casing tokenizer whose tokens never span white space.
 
-    Words recur, so their ids are remembered (as little-endian bytes) and joined; only new
-    words are tokenized. The memory is emptied when it holds `CACHED_WORDS` words.
+    Words recur, so only new words are tokenized. The ids of known ones lie in one array, found
+    by the word's 64-bit hash, which takes about twenty bytes a word. The memory is emptied when
+    it holds `KNOWN_WORDS` words.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.parts: dict[str, list[int]] = {}
+        self.forget()
 
-    def printable(self, word: bytes) -> bytes:
-        """A word of lower-case printable ASCII is normalised already: its parts go to the model."""
-        return b"".join(map(self.part, ASCII_PARTS.findall(word.decode())))
+    def forget(self) -> None:
+        self.known, self.ids = np.zeros(0, np.uint64), np.zeros(0, "<u4")
+        self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
-    def part(self, part: str) -> bytes:
+    def part(self, part: str) -> list[int]:
         ids = self.parts.get(part)
         if ids is None:
-            tokens = self.tokenizer.model.tokenize(part)
-            ids = self.parts[part] = b"".join([token.id.to_bytes(ID_BYTES, "little") for token in tokens])
+            if len(self.parts) >= KNOWN_PARTS:
+                self.parts.clear()
+            ids = self.parts[part] = [token.id for token in self.tokenizer.model.tokenize(part)]
         return ids
 
-    def others(self, words: list[bytes]) -> list[bytes]:
-        """Any words: tokenized as one text, each token going to the word that it starts in."""
+    def printable(self, word: bytes) -> list[int]:
+        """A word of lower-case printable ASCII is normalised already: its parts go to the model."""
+        parts = ASCII_PARTS.findall(word.decode())
+        return self.part(parts[0]) if len(parts) == 1 else [i for part in parts for i in self.part(part)]
+
+    def others(self, words: list[bytes]) -> Iterator[list[int]]:
+        """Any words: some at a time as one short text, each token going to the word that it starts in."""
         texts = [word.decode() for word in words]
-        ends = np.cumsum([len(text) + 1 for text in texts])
-        encoded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        starts = np.fromiter((start for start, _ in encoded.offsets), np.int64)
-        cuts = np.concatenate([[0], np.searchsorted(starts, ends)]) * ID_BYTES
-        ids = np.array(encoded.ids, dtype="<u4").tobytes()
-        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [text.lower().split() for text in texts]  # of bytes: only A-Z change
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-            self.parts.clear()
-        new = set().union(*split).difference(self.known)
-        plain = [word for word in new if PRINTABLE.fullmatch(word)]
-        self.known.update(zip(plain, map(self.printable, plain)))
-        rest = list(new.difference(plain))
-        self.known.update(zip(rest, self.others(rest)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-
-@functools.lru_cache(maxsize=1)
-def load_tokenizer(folder: str | None, name: str) -> WordTokenizer:
-    return WordTokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+        groups = [texts[k : k + JOINED_WORDS] for k in range(0, len(texts), JOINED_WORDS)]
+        for group, encoded in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+            starts, ids, end, at = encoded.offsets, encoded.ids, 0, 0
+            for text in group:
+                end, first = end + len(text) + 1, at
+                while at < len(starts) and starts[at][0] < end:
+                    at += 1
+                yield ids[first:at]
+
+    def learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        """Add new words, given in the order of their hashes."""
+        plain = [PRINTABLE.fullmatch(word) is not None for word in words]
+        rest = self.others([word for word, own in zip(words, plain) if not own])
+        ids = [self.printable(word) if own else next(rest) for word, own in zip(words, plain)]
+        counts = np.fromiter(map(len, ids), np.int32, len(ids))
+        starts = len(self.ids) + np.cumsum(counts) - counts
+        places = np.searchsorted(self.known, hashes)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), "<u4", int(counts.sum()))])
+        self.known = np.insert(self.known, places, hashes)
+        self.starts, self.counts = np.insert(self.starts, places, starts), np.insert(self.counts, places, counts)
+
+    def encode(self, part: PackedTexts) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some texts, one text after the other, and where each text's ids begin."""
+        if len(self.known) > KNOWN_WORDS:
+            self.forget()
+        begins, ends, firsts = part.words()
+        hashes, first, own = np.unique(part.hashes(begins, ends, fold_case=True), return_index=True, return_inverse=True)
+        new = np.flatnonzero(~np.isin(hashes, self.known, assume_unique=True)) if len(self.known) else np.arange(len(hashes))
+        if len(new):
+            raw, spots = part.data.tobytes().lower(), first[new]  # of bytes: only A-Z change
+            self.learn(hashes[new], [raw[a:b] for a, b in zip(begins[spots].tolist(), ends[spots].tolist())])
+        places = np.searchsorted(self.known, hashes)
+        counts, starts = self.counts[places][own], self.starts[places][own]
+        after = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+        return self.ids[np.repeat(starts - after[:-1], counts) + np.arange(after[-1])], after[firsts]
 
 
 def fullest_subset(counts: Iterable[tuple[int, int]], capacity: int) -> list[int]:
@@ -193,30 +216,30 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(folder, tokenizer_file)
+        path = os.path.join(folder or os.environ["TOKENIZER_DIR"], tokenizer_file)
+        tokenizer = held(path, lambda: WordTokenizer(path))
         packer = Packer(window, TaskContext.get().partitionId() << 40)
         end = END_ID.to_bytes(ID_BYTES, "little")
         rows: list[tuple] = []
-        held = 0
+        pending = 0
 
         def placed() -> Iterator[tuple]:
             for batch in batches:
                 doc_ids = batch["doc_id"].to_pylist()
-                for part in packed(batch["text"]):
-                    raw, cuts = part.data.tobytes(), part.offsets.tolist()
-                    texts = [raw[a:b] for a, b in zip(cuts, cuts[1:])]
-                    for row, ids in enumerate(tokenizer.encode(texts), part.first_row):
-                        yield from packer.whole(doc_ids[row], ids + end)
+                for part in packed(batch["text"], SLICE_BYTES):
+                    ids, cuts = tokenizer.encode(part)
+                    for row, (a, b) in enumerate(zip(cuts, cuts[1:]), part.first_row):
+                        yield from packer.whole(doc_ids[row], ids[a:b].tobytes() + end)
                     if packer.count > 2 * POOL_PIECES:
                         yield from packer.drain(POOL_PIECES)
             yield from packer.drain(0)
 
         for row in placed():
             rows.append(row)
-            held += len(row[-1])
-            if held >= FLUSH_BYTES:
+            pending += len(row[-1])
+            if pending >= FLUSH_BYTES:
                 yield to_batch(rows)
-                rows, held = [], 0
+                rows, pending = [], 0
         yield to_batch(rows)
 
     def to_batch(rows: list[tuple]) -> pa.RecordBatch:

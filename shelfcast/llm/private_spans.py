@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.char_tagger import PAD, CharTagger, to_codes
+from shelfcast.llm.worker_state import held
 
 KINDS = ["email", "ip", "card", "phone"]
 Span = tuple[int, int, int]  # start, kind's place in KINDS, end
@@ -108,6 +109,7 @@ def learn_tagger(documents: DataFrame, windows: int = TRAINING_WINDOWS) -> CharT
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held("private spans")
         for batch in batches:
             pairs = [pair for text in batch["text"] if SIGN.search(text.as_py()) for pair in training_windows(text.as_py())]
             columns = zip(*pairs) if pairs else ([], [])
@@ -150,6 +152,7 @@ def find_spans(documents: DataFrame, tagger: CharTagger | None) -> DataFrame:
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held("private spans")
         for batch in batches:
             rows = [(listed(base), listed(every)) for _, base, every in spans_of_texts(batch["text"].to_pylist(), tagger)]
             columns = zip(*rows) if rows else ([], [])
@@ -175,6 +178,7 @@ def mask_documents(documents: DataFrame, tagger: CharTagger | None) -> DataFrame
     """The documents, all columns and rows, with personal data in `text` masked; null texts stay null."""
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held("private spans")
         for batch in batches:
             texts = batch["text"].to_pylist()
             clean = [masked(text, spans) if spans else text for text, _, spans in spans_of_texts(texts, tagger)]

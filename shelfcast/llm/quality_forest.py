@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.packed import WHITE, PackedTexts, mix, ngram_hashes, packed, row_of
+from shelfcast.llm.worker_state import held
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SHAPES = ["n_upper", "n_marks", "n_digits"]
@@ -166,6 +167,7 @@ def measure_documents(documents: DataFrame, forest: Forest | None = None) -> Dat
     """doc_id, the counts of every whole text, and its anomaly score (null without a forest)."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held("quality")
         for batch in batches:
             for part in packed(batch["text"]):
                 counts = text_counts(part)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.packed import PackedTexts, ngram_hashes, packed, row_of
+from shelfcast.llm.worker_state import held
 
 WINDOW = 50
 LAST = 2**63 - 1
@@ -95,17 +96,20 @@ def remove_repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataF
         return owners.append_column("hash", pa.array(hashes.astype(np.uint64).view(np.int64)))
 
     def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held("windows")
         for batch in batches:
             for part in packed(batch["text"]):
                 yield rows_of(batch, part, sparse_windows(part, half, window))
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held("windows")
         for batch in batches:
             for part in packed(batch["text"]):
                 places = batch["places"].slice(part.first_row, len(part)).to_pylist()
                 yield rows_of(batch.drop_columns(["places"]), part, windows_around(part, places, half, window))
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held("windows")
         for batch in batches:
             counts, gone, kept = [], [], []
             for text, own, first, places in zip(*(batch[name] for name in ("text", "id", "first", "places"))):

@@ -18,6 +18,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.worker_state import held
+
 WORD = re.compile(r"\w+")
 LABELLED_ROWS = 20_000
 PRIOR_SHARE = 0.05  # weight of the prior, as a share of all counted uses
@@ -176,6 +178,7 @@ def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held("toxicity")
         for batch in batches:
             scores = [model.score(text.as_py()) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores, pa.float64())], ["doc_id", "score"])
@@ -190,6 +193,7 @@ def harmless_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents that score below 0.5, with all their columns."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held("toxicity")
         for batch in batches:
             yield batch.filter(pa.array([model.score(text.as_py()) < 0.5 for text in batch["text"]], pa.bool_()))
 
