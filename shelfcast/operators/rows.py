@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.session import checkpointed
+
 SOURCE_TRAIN = "train"
 SOURCE_TEST = "test"
 
@@ -72,13 +74,15 @@ def dense_positions(df: DataFrame, order_col: str = "row_id", name: str = "posit
 
     Rows are range-partitioned on ``order_col``; each partition's row count gives its offset,
     and rows are ranked inside their own partition only. No step moves all rows to one task.
+    The partitioned rows are written once with their partition's number, because partitioning
+    them again for the counts could draw the range borders elsewhere.
     """
-    parts = df.repartitionByRange(order_col).withColumn("_part", F.spark_partition_id())
+    parts = checkpointed(df.repartitionByRange(order_col).withColumn("_part", F.spark_partition_id()))
     counts = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a running sum over partition numbers gives each offset.
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = counts.select("_part", (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
-    local = F.rank().over(Window.partitionBy("_part").orderBy(order_col))
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(order_col))
     ranked = parts.withColumn("_local", local)
     return ranked.join(F.broadcast(offsets), "_part").select(
         *df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(name)

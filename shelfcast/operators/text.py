@@ -28,29 +28,31 @@ class VocabularySettings:
     max_terms: int = 500
     min_df: int = 2
     max_df: float = 0.95
-    ngram_max: int = 2
 
     def as_dict(self) -> dict:
         return asdict(self)
 
 
-def description_terms(descriptions: DataFrame, id_cols: list[str]) -> DataFrame:
-    """One row per text row and distinct term: ``term`` and ``term_count`` (INT)."""
+def text_terms(descriptions: DataFrame, id_cols: list[str]) -> DataFrame:
+    """Per text row, the array ``terms`` of its words and adjacent word pairs."""
     # Tokenising is the costly step; a table stored as a few large unsplittable files would
     # otherwise tokenise in a few tasks, so spread it over the cluster's cores first.
-    cores = descriptions.sparkSession.sparkContext.defaultParallelism
-    if descriptions.rdd.getNumPartitions() < cores:
-        descriptions = descriptions.repartition(cores)
+    descriptions = descriptions.repartition(descriptions.sparkSession.sparkContext.defaultParallelism)
     # Tokens get their own column first, so the regular expression runs once per text rather
     # than once for the unigrams and again for each side of the bigrams.
     tokens = descriptions.select(*id_cols, word_tokens(F.col("description")).alias("_tokens"))
-    exploded = tokens.select(*id_cols, F.explode(unigrams_and_bigrams(F.col("_tokens"))).alias("term"))
+    return tokens.select(*id_cols, unigrams_and_bigrams(F.col("_tokens")).alias("terms"))
+
+
+def description_terms(descriptions: DataFrame, id_cols: list[str]) -> DataFrame:
+    """One row per text row and distinct term: ``term`` and ``term_count`` (INT)."""
+    exploded = text_terms(descriptions, id_cols).select(*id_cols, F.explode("terms").alias("term"))
     return exploded.groupBy(*id_cols, "term").agg(F.count(F.lit(1)).cast("int").alias("term_count"))
 
 
 def training_corpus(descriptions: DataFrame, history: DataFrame) -> DataFrame:
     """Description rows of books that occur in ``history``; null text becomes ''."""
-    books = history.select("book_id")
+    books = history.select("book_id").distinct()  # else a best-seller's events meet in one task
     return descriptions.join(books, "book_id", "left_semi").select(
         "row_id", "book_id", F.coalesce(F.col("description"), F.lit("")).alias("description")
     )
@@ -64,9 +66,14 @@ def fit_vocabulary(corpus: DataFrame, settings: VocabularySettings = VocabularyS
     Fails when no term is kept.
     """
     n_docs = corpus.agg(F.count(F.lit(1))).first()[0]
-    per_doc = description_terms(corpus, ["row_id"])
-    stats = per_doc.groupBy("term").agg(
-        F.count(F.lit(1)).alias("df"), F.sum("term_count").cast("bigint").alias("total")
+    # Each text gives its terms once with repeats and once without, so both counts combine
+    # within a task before the one shuffle by term.
+    both = F.array(
+        F.struct(F.lit(0).alias("once"), F.col("terms")), F.struct(F.lit(1).alias("once"), F.array_distinct("terms").alias("terms"))
+    )
+    listed = text_terms(corpus, ["row_id"]).select(F.explode(both).alias("t"))
+    stats = listed.select("t.once", F.explode("t.terms").alias("term")).groupBy("term").agg(
+        F.sum("once").cast("bigint").alias("df"), F.sum(1 - F.col("once")).cast("bigint").alias("total")
     )
     allowed = stats.filter((F.col("df") >= settings.min_df) & (F.col("df") <= F.lit(settings.max_df) * F.lit(n_docs)))
     kept = allowed.orderBy(F.desc("total"), F.asc("term")).limit(settings.max_terms).collect()
@@ -102,11 +109,10 @@ def tfidf_weights(descriptions: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per distinct book of ``descriptions``: ``tfidf`` map of term index to L2-normalised
     weight; an empty map when its text has no vocabulary term."""
     texts = book_texts_for_weights(descriptions)
-    counts = description_terms(texts, ["book_id"])
     vocab = F.broadcast(vocabulary.select("term", "term_index", "idf"))
-    weighted = counts.join(vocab, "term").select(
-        "book_id", "term_index", (F.col("term_count") * F.col("idf")).alias("w")
-    )
+    # Terms outside the vocabulary drop out before anything is shuffled.
+    known = text_terms(texts, ["book_id"]).select("book_id", F.explode("terms").alias("term")).join(vocab, "term")
+    weighted = known.groupBy("book_id", "term_index").agg((F.count(F.lit(1)) * F.first("idf")).alias("w"))
     # At most one entry per vocabulary term per book, so each collected list is bounded.
     per_book = weighted.groupBy("book_id").agg(
         F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"),

@@ -237,18 +237,24 @@ SELECT book_id, coalesce(CAST(avg_rating AS DOUBLE), (SELECT g FROM gm)) AS avg_
 
 
 def impute_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every interaction with its reader's and book's raw history statistics (null where a key
-    has none), then filled by the last-resort name rule: g for rating and encoding columns,
+    """Every interaction with the history statistics of its reader, book, author and genres
+    (null where a key has none), then filled by the last-resort name rule: g for rating and encoding columns,
     else 0."""
     interactions = read_table(spark, data_dir, "interactions")
     history = R.labelled_rows(interactions)
     g = H.global_mean(history)
     users = H.user_temporal_table(history, g)
-    user_te = H.smoothed_target_means(history, read_table(spark, data_dir, "books"), g)
+    books, book_genres = read_table(spark, data_dir, "books"), read_table(spark, data_dir, "book_genres")
+    user_te = H.smoothed_target_means(history, books, g)
     te_user = user_te.filter(F.col("key_kind") == "user").select(F.col("key_id").alias("user_id"), F.col("te").alias("user_te"))
     te_book = user_te.filter(F.col("key_kind") == "book").select(F.col("key_id").alias("book_id"), F.col("te").alias("book_te"))
+    te_author = user_te.filter(F.col("key_kind") == "author").select(F.col("key_id").alias("author_id"), F.col("te").alias("author_te"))
+    authors = R.first_book_rows(books).select("book_id", "author_id")
+    pairs = interactions.select("row_id", "user_id", "book_id")
+    no_default = F.lit(None).cast("double")
     raw = (
-        interactions.select("row_id", "user_id", "book_id")
+        pairs.join(authors, "book_id", "left").join(te_author, "author_id", "left").drop("author_id")
+        .join(H.user_genre_affinity(pairs, book_genres, H.user_genre_stats(history, book_genres), no_default), ["user_id", "book_id"], "left")
         .join(H.implicit_feedback_stats(interactions), "user_id", "left")
         .join(users, "user_id", "left")
         .join(te_user, "user_id", "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins from measured sizes
 # (broadcasting only sides that really are small) and splits skewed join partitions, such as
@@ -53,6 +53,12 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder; every later use reads those rows."""
+    work_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared work folder for one run of one job."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -74,6 +74,7 @@ def read_csv_typed(spark: SparkSession, path: str, table: str, multiline: bool =
     return apply_declared_types(cleaned, table)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
     """Read a headed CSV file with every column type inferred (used for the genre list)."""
-    return spark.read.option("header", True).option("escape", '"').option("inferSchema", True).csv(path)
+    reader = spark.read.option("header", True).option("escape", '"').option("inferSchema", True)
+    return reader.option("nullValue", null_value).csv(path)
