@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.session import checkpointed
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the edges (a, b); a component is its smallest node.
@@ -15,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the checkpoint folder, so a lost executor costs no more than one round.
     """
     pairs = edges.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    pairs = pairs.distinct().checkpoint()
+    pairs = checkpointed(pairs.distinct())
     state = None
     while state != (state := pairs.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()):
         both = pairs.unionByName(pairs.select(F.col("low").alias("high"), F.col("high").alias("low")))
@@ -25,6 +27,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = large.distinct()
         smallest = large.groupBy("high").agg(F.min("low").alias("least"))
         small = large.join(smallest, "high").where("low <> least").select(F.col("low").alias("high"), F.col("least").alias("low"))
-        pairs = small.unionByName(smallest.withColumnRenamed("least", "low")).distinct().checkpoint()
+        pairs = checkpointed(small.unionByName(smallest.withColumnRenamed("least", "low")).distinct())
     roots = pairs.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return pairs.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(roots)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.graph import connected_components
 from shelfcast.llm.packed import PackedTexts, mix, ngram_hashes, packed, row_of
 from shelfcast.llm.worker_state import held
+from shelfcast.session import checkpointed
 
 SHINGLE_WORDS = 3
 MIN_PERCENT = 90
@@ -201,9 +202,8 @@ def near_duplicates(
             yield edges_of(rows)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    described = texts.mapInArrow(
-        describe, f"doc_id {kind}, id long, text_hash long, n_shingles long, node long, signatures array<long>"
-    ).checkpoint()
+    columns = f"doc_id {kind}, id long, text_hash long, n_shingles long, node long, signatures array<long>"
+    described = checkpointed(texts.mapInArrow(describe, columns))
 
     marks = described.select("node", F.explode("signatures").alias("signature"))
     shared = marks.groupBy("signature").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
