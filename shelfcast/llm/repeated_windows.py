@@ -106,7 +106,7 @@ def remove_repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataF
         for batch in batches:
             for part in packed(batch["text"]):
                 places = batch["places"].slice(part.first_row, len(part)).to_pylist()
-                yield rows_of(batch.drop_columns(["places"]), part, windows_around(part, places, half, window))
+                yield rows_of(batch.drop_columns(["places", "doc_id", "copy"]), part, windows_around(part, places, half, window))
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held("windows")
@@ -131,16 +131,15 @@ def remove_repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataF
                 [*columns, pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"]
             )
 
-    # Both joins with the texts use the same columns and key, so the texts are shuffled once.
     candidates = in_several(texts.select("id", "text").mapInArrow(halves, "id long, place int, hash long"))
     candidates = candidates.groupBy("id").agg(F.collect_set("place").alias("places"))
     first_copies = copies.join(candidates, "id").select("copy", F.col("id").alias("first"), "places")
-    around = texts.join(first_copies, "copy").where("id = first").select("id", "text_hash", "text", "places")
+    around = texts.join(first_copies, "copy").where("id = first").select(*texts.columns, "places")
     repeated = in_several(around.mapInArrow(extended, "id long, text_hash long, place int, hash long")).where("id > first")
     repeated = repeated.groupBy("id", "text_hash").agg(F.collect_set("place").alias("places"))
     verdicts = copies.join(repeated, ["id", "text_hash"], "left").select("copy", F.col("id").alias("first"), "places")
     kind = documents.schema["doc_id"].dataType.simpleString()
     return (
-        texts.join(verdicts, "copy").select("doc_id", "id", "text", "first", "places")
+        texts.join(verdicts, "copy").select(*texts.columns, "first", "places")
         .mapInArrow(removed, f"doc_id {kind}, n_words long, n_removed long, kept_text string")
     )
