@@ -8,6 +8,7 @@ OTHER_CODE, PAD = 128, 129
 CODES = 130
 HIDDEN = 8
 WINDOW, STRIDE = 256, 224
+WINDOWS_AT_ONCE = 512
 
 
 def to_codes(text: str) -> np.ndarray:
@@ -122,7 +123,7 @@ class CharTagger:
         return tags
 
     def tag_texts(self, texts: list[np.ndarray]) -> list[np.ndarray]:
-        """Tags of each text's codes, from overlapping windows decoded together.
+        """Tags of each text's codes, from overlapping windows decoded many at a time.
 
         Where two windows overlap, each character takes its tag from the window in which it is
         farther from the edge.
@@ -135,7 +136,9 @@ class CharTagger:
                 piece = own[begin : begin + WINDOW]
                 windows[at, : len(piece)] = piece
                 at += 1
-        decoded, at, result = self.decode(np.ascontiguousarray(windows.T)).T, 0, []
+        decoded, at, result = np.empty_like(windows), 0, []
+        for k in range(0, len(windows), WINDOWS_AT_ONCE):
+            decoded[k : k + WINDOWS_AT_ONCE] = self.decode(np.ascontiguousarray(windows[k : k + WINDOWS_AT_ONCE].T)).T
         half = (WINDOW - STRIDE) // 2
         for own, begins in zip(texts, starts):
             tags = np.zeros(len(own), np.uint8)

@@ -98,6 +98,12 @@ def packed(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[PackedT
         row = end
 
 
+def text_slices(batch: pa.RecordBatch, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of whole rows with about `slice_bytes` of `text`, to bound what is worked on at once."""
+    for part in packed(batch["text"], slice_bytes):
+        yield batch.slice(part.first_row, len(part))
+
+
 def row_of(firsts: np.ndarray) -> np.ndarray:
     """The row of every item, given each row's first item and the number of items."""
     return np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))

@@ -30,9 +30,8 @@ END_ID = 1
 ID_BYTES = 4
 POOL_PIECES = 4096
 KNOWN_WORDS = 4_000_000
-KNOWN_PARTS = 200_000
+KNOWN_PARTS = 50_000
 JOINED_WORDS = 50
-SLICE_BYTES = 4 << 20
 FLUSH_BYTES = 4 << 20
 
 PRINTABLE = re.compile(rb"[!-~]+")
@@ -104,7 +103,7 @@ class WordTokenizer:
             self.forget()
         begins, ends, firsts = part.words()
         hashes, first, own = np.unique(part.hashes(begins, ends, fold_case=True), return_index=True, return_inverse=True)
-        new = np.flatnonzero(~np.isin(hashes, self.known, assume_unique=True)) if len(self.known) else np.arange(len(hashes))
+        new = np.flatnonzero(np.searchsorted(self.known, hashes) == np.searchsorted(self.known, hashes, side="right"))
         if len(new):
             raw, spots = part.data.tobytes().lower(), first[new]  # of bytes: only A-Z change
             self.learn(hashes[new], [raw[a:b] for a, b in zip(begins[spots].tolist(), ends[spots].tolist())])
@@ -226,7 +225,7 @@ def pack_documents(
         def placed() -> Iterator[tuple]:
             for batch in batches:
                 doc_ids = batch["doc_id"].to_pylist()
-                for part in packed(batch["text"], SLICE_BYTES):
+                for part in packed(batch["text"]):
                     ids, cuts = tokenizer.encode(part)
                     for row, (a, b) in enumerate(zip(cuts, cuts[1:]), part.first_row):
                         yield from packer.whole(doc_ids[row], ids[a:b].tobytes() + end)

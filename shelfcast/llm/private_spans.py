@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.char_tagger import PAD, CharTagger, to_codes
+from shelfcast.llm.packed import text_slices
 from shelfcast.llm.worker_state import held
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -31,7 +33,7 @@ SIGN = re.compile(r"@|\+[0-9]|[0-9]{3}")
 
 TRAINING_WINDOWS = 3_000
 TRAINING_LENGTH = 64
-SLICE_CHARS = 500_000
+SLICE_BYTES = 1 << 17
 # Digits that an added span of a kind needs; an added email needs an @.
 LEAST_DIGITS = {"email": 0, "ip": 4, "card": 14, "phone": 10}
 
@@ -126,19 +128,12 @@ def learn_tagger(documents: DataFrame, windows: int = TRAINING_WINDOWS) -> CharT
 
 
 def spans_of_texts(texts: list[str | None], tagger: CharTagger | None) -> Iterator[tuple[str, list[Span], list[Span]]]:
-    """(text, base spans, all spans) per text; texts are tagged some at a time to bound memory."""
-    start = 0
-    while start < len(texts):
-        end, chars = start, 0
-        while end < len(texts) and (end == start or chars + len(texts[end] or "") <= SLICE_CHARS):
-            chars += len(texts[end] or "")
-            end += 1
-        part = [text or "" for text in texts[start:end]]
-        tags = tagger.tag_texts([to_codes(text) for text in part]) if tagger else [np.zeros(len(text), np.uint8) for text in part]
-        for text, own in zip(part, tags):
-            base = base_spans(text)
-            yield text, base, sorted(base + tagged_spans(text, own, base))
-        start = end
+    """(text, base spans, all spans) per text; all texts are tagged together."""
+    texts = [text or "" for text in texts]
+    tags = tagger.tag_texts([to_codes(text) for text in texts]) if tagger else [np.zeros(len(text), np.uint8) for text in texts]
+    for text, own in zip(texts, tags):
+        base = base_spans(text)
+        yield text, base, sorted(base + tagged_spans(text, own, base))
 
 
 def listed(spans: list[Span]) -> str:
@@ -153,7 +148,7 @@ def find_spans(documents: DataFrame, tagger: CharTagger | None) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held("private spans")
-        for batch in batches:
+        for batch in chain.from_iterable(text_slices(batch, SLICE_BYTES) for batch in batches):
             rows = [(listed(base), listed(every)) for _, base, every in spans_of_texts(batch["text"].to_pylist(), tagger)]
             columns = zip(*rows) if rows else ([], [])
             yield pa.RecordBatch.from_arrays(
@@ -179,7 +174,7 @@ def mask_documents(documents: DataFrame, tagger: CharTagger | None) -> DataFrame
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held("private spans")
-        for batch in batches:
+        for batch in chain.from_iterable(text_slices(batch, SLICE_BYTES) for batch in batches):
             texts = batch["text"].to_pylist()
             clean = [masked(text, spans) if spans else text for text, _, spans in spans_of_texts(texts, tagger)]
             clean = pa.array([None if old is None else new for old, new in zip(texts, clean)], batch["text"].type)
