@@ -113,24 +113,39 @@ class WordTokenizer:
         return self.ids[np.repeat(starts - after[:-1], counts) + np.arange(after[-1])], after[firsts]
 
 
-def fullest_subset(counts: Iterable[tuple[int, int]], capacity: int) -> list[int]:
+def fullest_subset(counts: Iterable[tuple[int, int]], capacity: int, gaps: int = 0) -> list[int]:
     """From (length, how many) pairs, the lengths whose sum is the largest up to `capacity`.
 
-    Bit `s` of `reached` says that some multiset sums to `s`; the states before each added
-    length let the chosen multiset be read off backwards.
+    A window holds at most one length over half its capacity, so of those only the gaps they
+    leave matter; bit `g` of `gaps` adds a length of `capacity - g` to the pairs. For the others,
+    bit `s` of `reached` says that some multiset sums to `s`; the states before each added length
+    let the chosen multiset be read off backwards.
     """
     mask = (1 << (capacity + 1)) - 1
     reached, steps = 1, []
     for length, count in counts:
+        if length > capacity // 2:
+            if length <= capacity:
+                gaps |= 1 << (capacity - length)
+            continue
         for _ in range(min(count, capacity // length)):
             grown = reached | (reached << length) & mask
             if grown == reached:
                 break
             steps.append((length, reached))
             reached = grown
-        if reached >> capacity:
+        if reached >> capacity or reached & gaps:
             break
-    total, chosen = reached.bit_length() - 1, []
+
+    def filled(gap: int) -> int:
+        return (reached & ((1 << (gap + 1)) - 1)).bit_length() - 1
+
+    exact = reached & gaps
+    if exact:
+        gap = (exact & -exact).bit_length() - 1
+    else:
+        gap = min([capacity, *(g for g in range(gaps.bit_length()) if gaps >> g & 1)], key=lambda g: g - filled(g))
+    total, chosen = filled(gap), [capacity - gap] if gap < capacity else []
     for length, before in reversed(steps):
         if not before >> total & 1:
             chosen.append(length)
@@ -145,12 +160,14 @@ class Packer:
         self.window, self.sequence = window, first_sequence
         self.waiting: dict[int, list[Piece]] = defaultdict(list)
         self.lengths: list[int] = []  # of waiting pieces, in order
+        self.gaps = 0  # bit g: a piece waits that leaves g tokens of a window free
         self.count = self.tokens = 0
 
     def add(self, piece: Piece) -> None:
         length = len(piece[2]) // ID_BYTES
         if length not in self.waiting:
             bisect.insort(self.lengths, length)
+            self.gaps |= 1 << (self.window - length)
         self.waiting[length].append(piece)
         self.count += 1
         self.tokens += length
@@ -160,6 +177,7 @@ class Packer:
         if not self.waiting[length]:
             del self.waiting[length]
             del self.lengths[bisect.bisect_left(self.lengths, length)]
+            self.gaps ^= 1 << (self.window - length)
         self.count -= 1
         self.tokens -= length
         return piece
@@ -183,8 +201,11 @@ class Packer:
 
     def fill(self, size: int) -> Iterator[tuple]:
         """One sequence of exactly `size` tokens; at least as many must be waiting."""
-        counts = ((length, len(self.waiting[length])) for length in reversed(self.lengths) if length <= size)
-        pieces = [self.take(length) for length in fullest_subset(counts, size)]
+        half = size // 2
+        small = self.lengths[: bisect.bisect_right(self.lengths, half)]
+        counts = ((length, len(self.waiting[length])) for length in reversed(small))
+        gaps = self.gaps >> (self.window - size) & ((1 << (size - half)) - 1)
+        pieces = [self.take(length) for length in fullest_subset(counts, size, gaps)]
         free = size - sum(len(piece[2]) for piece in pieces) // ID_BYTES
         if free:
             doc_id, start, ids, total = self.take(self.lengths[0])
