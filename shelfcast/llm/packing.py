@@ -29,7 +29,7 @@ WINDOW = 2048
 END_ID = 1
 ID_BYTES = 4
 POOL_PIECES = 4096
-KNOWN_WORDS = 4_000_000
+KNOWN_WORDS = 1_000_000
 KNOWN_PARTS = 50_000
 JOINED_WORDS = 50
 FLUSH_BYTES = 4 << 20
