@@ -33,61 +33,64 @@ class CharTagger:
         self.weights = {name: random.normal(0, 0.3, shape).astype(np.float32) for name, shape in shapes.items()}
 
     def read(self, codes: np.ndarray, keep: bool = False) -> tuple[np.ndarray, list]:
-        """Tag scores (time, window, tag) of codes (time, window), and each step's values if kept."""
-        inputs, recurrent, size = self.weights["inputs"], self.weights["recurrent"], self.hidden
+        """Tag scores (time, tag, window) of codes (time, window), and each step's values if kept.
+
+        Windows come last in all arrays, so that each gate is one unbroken piece of memory.
+        """
+        inputs, recurrent, size = self.weights["inputs"], self.weights["recurrent"].transpose(0, 2, 1), self.hidden
         length, count = codes.shape
         both = np.stack([codes, codes[::-1]])
-        state = memory = np.zeros((2, count, size), np.float32)
-        states, steps = np.empty((2, length, count, size), np.float32), []
+        state = memory = np.zeros((2, size, count), np.float32)
+        states, steps = np.empty((2, length, size, count), np.float32), []
         for t in range(length):
-            gates = np.matmul(state, recurrent)
-            gates[0] += inputs[0].take(both[0, t], axis=0)
-            gates[1] += inputs[1].take(both[1, t], axis=0)
+            gates = np.matmul(recurrent, state)
+            gates[0] += inputs[0].take(both[0, t], axis=0).T
+            gates[1] += inputs[1].take(both[1, t], axis=0).T
             np.tanh(gates, out=gates)
-            opened = gates[..., : 3 * size] * np.float32(0.5) + np.float32(0.5)
-            before, memory = memory, opened[..., :size] * memory + opened[..., size : 2 * size] * gates[..., 3 * size :]
+            opened = gates[:, : 3 * size] * np.float32(0.5) + np.float32(0.5)
+            before, memory = memory, opened[:, :size] * memory + opened[:, size : 2 * size] * gates[:, 3 * size :]
             bent = np.tanh(memory)
             if keep:
                 steps.append((state, before, gates, opened, bent))
-            state = opened[..., 2 * size :] * bent
+            state = opened[:, 2 * size :] * bent
             states[:, t] = state
         states[1] = states[1, ::-1].copy()
-        scores = np.matmul(states.reshape(2, -1, size), self.weights["outputs"]).sum(axis=0) + self.weights["bias"]
-        return scores.reshape(length, count, self.tags), [both, states, steps]
+        outputs = self.weights["outputs"].transpose(0, 2, 1)[:, None]
+        scores = np.matmul(outputs[0], states[0]) + np.matmul(outputs[1], states[1]) + self.weights["bias"][:, None]
+        return scores, [both, states, steps]
 
     def gradients(self, codes: np.ndarray, tags: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean negative log-likelihood of the tags (time, window)."""
         scores, (both, states, steps) = self.read(codes, keep=True)
         length, count = codes.shape
-        changes, size = self.weights["changes"], self.hidden
+        changes, size = self.weights["changes"][:, :, None], self.hidden
         ahead, behind = scores.copy(), np.zeros_like(scores)
         for t in range(1, length):
-            ahead[t] += np.logaddexp.reduce(ahead[t - 1][:, :, None] + changes, axis=1)
-            behind[-t - 1] = np.logaddexp.reduce((behind[-t] + scores[-t])[:, None, :] + changes, axis=2)
-        whole = np.logaddexp.reduce(ahead[-1], axis=1)[:, None]
+            ahead[t] += np.logaddexp.reduce(ahead[t - 1][:, None] + changes, axis=0)
+            behind[-t - 1] = np.logaddexp.reduce((behind[-t] + scores[-t])[None] + changes, axis=1)
+        whole = np.logaddexp.reduce(ahead[-1], axis=0)
         wrong = np.exp(ahead + behind - whole)
-        steps_taken = np.exp(ahead[:-1, :, :, None] + changes + (scores + behind)[1:, :, None, :] - whole[..., None])
-        found = {"changes": steps_taken.sum(axis=(0, 1))}
+        steps_taken = np.exp(ahead[:-1, :, None] + changes + (scores + behind)[1:, None] - whole)
+        found = {"changes": steps_taken.sum(axis=(0, 3))}
         np.subtract.at(found["changes"], (tags[:-1], tags[1:]), 1)
-        np.put_along_axis(wrong, tags[..., None], np.take_along_axis(wrong, tags[..., None], 2) - 1, 2)
-        found["bias"] = wrong.sum(axis=(0, 1))
-        flat = wrong.reshape(-1, self.tags)
-        found["outputs"] = np.matmul(states.reshape(2, -1, size).transpose(0, 2, 1), flat)
-        below = np.matmul(flat, self.weights["outputs"].transpose(0, 2, 1)).reshape(2, length, count, size)
+        np.put_along_axis(wrong, tags[:, None], np.take_along_axis(wrong, tags[:, None], 1) - 1, 1)
+        found["bias"] = wrong.sum(axis=(0, 2))
+        found["outputs"] = np.matmul(states, wrong.transpose(0, 2, 1)).sum(axis=1)
+        below = np.matmul(self.weights["outputs"][:, None], wrong)
         below[1] = below[1, ::-1].copy()
         found["inputs"], found["recurrent"] = (np.zeros_like(self.weights[name]) for name in ("inputs", "recurrent"))
-        later_state = later_memory = np.zeros((2, count, size), np.float32)
+        later_state = later_memory = np.zeros((2, size, count), np.float32)
         for t in range(length - 1, -1, -1):
             state, before, gates, opened, bent = steps[t]
             upper = below[:, t] + later_state
-            memory = later_memory + upper * opened[..., 2 * size :] * (1 - bent**2)
-            slopes = np.concatenate([memory * before, memory * gates[..., 3 * size :], upper * bent], axis=2) * 0.5
-            slopes = np.concatenate([slopes, memory * opened[..., size : 2 * size]], axis=2) * (1 - gates**2)
+            memory = later_memory + upper * opened[:, 2 * size :] * (1 - bent**2)
+            slopes = np.concatenate([memory * before, memory * gates[:, 3 * size :], upper * bent], axis=1) * 0.5
+            slopes = np.concatenate([slopes, memory * opened[:, size : 2 * size]], axis=1) * (1 - gates**2)
             for way in (0, 1):
-                np.add.at(found["inputs"][way], both[way, t], slopes[way])
-            found["recurrent"] += np.matmul(state.transpose(0, 2, 1), slopes)
-            later_state = np.matmul(slopes, self.weights["recurrent"].transpose(0, 2, 1))
-            later_memory = memory * opened[..., :size]
+                np.add.at(found["inputs"][way], both[way, t], slopes[way].T)
+            found["recurrent"] += np.matmul(state, slopes.transpose(0, 2, 1))
+            later_state = np.matmul(self.weights["recurrent"], slopes)
+            later_memory = memory * opened[:, :size]
         return {name: value / count for name, value in found.items()}
 
     def train(self, codes: np.ndarray, tags: np.ndarray, steps: int = 500, batch: int = 96, rate: float = 0.02) -> None:
@@ -106,20 +109,21 @@ class CharTagger:
     def decode(self, codes: np.ndarray) -> np.ndarray:
         """The likeliest tags (time, window) of codes (time, window)."""
         scores, _ = self.read(codes)
-        changes, best = self.weights["changes"], scores[0]
+        changes, best = self.weights["changes"][:, :, None], scores[0]
         came = np.zeros(scores.shape, np.uint8)
         for t in range(1, len(scores)):
-            highest = best[:, :1] + changes[0]
+            highest = best[0] + changes[0]
             for tag in range(1, self.tags):
-                other = best[:, tag : tag + 1] + changes[tag]
-                came[t][other > highest] = tag
-                highest = np.maximum(highest, other)
+                other = best[tag] + changes[tag]
+                # The last tag to beat all before it is the best one, and also the largest number.
+                np.maximum(came[t], (other > highest) * np.uint8(tag), out=came[t])
+                np.maximum(highest, other, out=highest)
             best = highest + scores[t]
         tags = np.empty(codes.shape, np.uint8)
-        tags[-1] = best.argmax(axis=1)
+        tags[-1] = best.argmax(axis=0)
         every = np.arange(codes.shape[1])
         for t in range(len(scores) - 1, 0, -1):
-            tags[t - 1] = came[t, every, tags[t]]
+            tags[t - 1] = came[t, tags[t], every]
         return tags
 
     def tag_texts(self, texts: list[np.ndarray]) -> list[np.ndarray]:

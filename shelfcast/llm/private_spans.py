@@ -33,7 +33,8 @@ SIGN = re.compile(r"@|\+[0-9]|[0-9]{3}")
 
 TRAINING_WINDOWS = 3_000
 TRAINING_LENGTH = 64
-SLICE_BYTES = 1 << 17
+# Texts tagged together: about as many windows as the tagger decodes at once.
+SLICE_BYTES = 100_000
 # Digits that an added span of a kind needs; an added email needs an @.
 LEAST_DIGITS = {"email": 0, "ip": 4, "card": 14, "phone": 10}
 
