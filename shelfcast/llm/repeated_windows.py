@@ -134,7 +134,7 @@ def remove_repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataF
     candidates = in_several(texts.select("id", "text").mapInArrow(halves, "id long, place int, hash long"))
     candidates = candidates.groupBy("id").agg(F.collect_set("place").alias("places"))
     first_copies = copies.join(candidates, "id").select("copy", F.col("id").alias("first"), "places")
-    around = texts.join(first_copies, "copy").where("id = first").select(*texts.columns, "places")
+    around = texts.join(first_copies, "copy").where("id <= first").select(*texts.columns, "places")
     repeated = in_several(around.mapInArrow(extended, "id long, text_hash long, place int, hash long")).where("id > first")
     repeated = repeated.groupBy("id", "text_hash").agg(F.collect_set("place").alias("places"))
     verdicts = copies.join(repeated, ["id", "text_hash"], "left").select("copy", F.col("id").alias("first"), "places")
