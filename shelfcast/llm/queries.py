@@ -11,9 +11,11 @@ from shelfcast.llm import (
     line_spread,
     neighbours,
     packing,
+    piece_bpe,
     private_spans,
     quality_forest,
     repeated_windows,
+    target_sampling,
     toxicity,
     url_models,
 )
@@ -44,6 +46,24 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def piece_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece count and digests of the ids and of the decoded text of every document."""
+    encoded = piece_bpe.encode_pieces(read_corpus(spark, data_dir, "documents"))
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document reads like the benchmark texts, and which are drawn for that."""
+    return target_sampling.resample_towards(
+        read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark")
+    )
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document's ids lies in the packed training sequences."""
     pieces = packing.pack_documents(read_corpus(spark, data_dir, "documents"))
