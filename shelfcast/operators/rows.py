@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.spread import heavy_keys, join_lookup
 from shelfcast.session import checkpointed
 
 SOURCE_TRAIN = "train"
@@ -60,11 +61,13 @@ def enrich_dimensions(rows: DataFrame, readers: DataFrame, books: DataFrame) ->
     """Left-join reader profiles and the first catalogue row of each book onto ``rows``.
 
     Readers are not deduplicated, so a reader listed twice doubles its rows; rows without a
-    match keep null attributes. Nothing is cleaned or filled.
+    match keep null attributes. Nothing is cleaned or filled. Rows of very active readers and
+    widely read books are dealt over several tasks.
     """
     reader_cols = readers.select("user_id", *READER_ATTRIBUTES)
     book_cols = first_book_rows(books).select("book_id", *BOOK_ATTRIBUTES)
-    return rows.join(reader_cols, "user_id", "left").join(book_cols, "book_id", "left").select(
+    heavy = heavy_keys(rows, "user_id", "book_id")
+    return join_lookup(join_lookup(rows, reader_cols, "user_id", heavy), book_cols, "book_id", heavy).select(
         *rows.columns, *READER_ATTRIBUTES, *BOOK_ATTRIBUTES
     )
 

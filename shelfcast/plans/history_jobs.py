@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.expr import smoothed_mean
 from shelfcast.operators import history as H
+from shelfcast.operators.point_in_time import point_in_time_features as earlier_statistics
 from shelfcast.operators.rows import labelled_rows
 from shelfcast.sources.tables import read_table
 
@@ -582,3 +583,27 @@ SELECT c.category, CAST(coalesce(n, 0) AS BIGINT) AS test_rows
 FROM (VALUES ('both_seen'), ('user_unseen'), ('book_unseen'), ('both_unseen')) AS c(category)
 LEFT JOIN (SELECT category, count(*) AS n FROM cats GROUP BY category) USING (category)
 """
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per labelled row: reader, book and author statistics from strictly earlier ratings."""
+    _, history = _history(spark, data_dir)
+    return earlier_statistics(history, read_table(spark, data_dir, "books"))
+
+
+POINT_IN_TIME_FEATURES_SQL = f"""
+WITH {HISTORY_CTE}, {FIRST_BOOKS_CTE},
+keyed AS (
+    SELECT h.row_id, h.user_id, h.book_id, h.rating, h.event_time, coalesce(a.author_id, -1) AS author_id
+    FROM history h LEFT JOIN authors a USING (book_id) WHERE h.event_time IS NOT NULL
+)
+SELECT row_id, user_id, book_id, rating, event_time, avg(rating) OVER u AS user_mean_rating,
+       count(rating) OVER u AS user_ratings_count, avg(rating) OVER b AS book_mean_rating,
+       count(rating) OVER b AS book_ratings_count, avg(rating) OVER a AS author_mean_rating
+FROM keyed
+WINDOW u AS (PARTITION BY user_id ORDER BY event_time RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),
+       b AS (PARTITION BY book_id ORDER BY event_time RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),
+       a AS (PARTITION BY author_id ORDER BY event_time RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+UNION ALL
+SELECT row_id, user_id, book_id, rating, event_time, NULL, 0, NULL, 0, NULL FROM history WHERE event_time IS NULL
+"""

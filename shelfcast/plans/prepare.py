@@ -18,6 +18,7 @@ from shelfcast.operators import history as H
 from shelfcast.operators import impute as I
 from shelfcast.operators import rows as R
 from shelfcast.operators import text as T
+from shelfcast.operators.spread import heavy_keys, join_lookup
 from shelfcast.operators.vectors import DEFAULT_DIM
 from shelfcast.session import fixed_folder
 from shelfcast.sources import storage
@@ -122,7 +123,8 @@ def static_features(spark: SparkSession, data_dir: str, reuse_vocabulary: bool =
     vocabulary = vocabulary_for(spark, data_dir, inputs, settings, reuse_vocabulary)
     books = book_feature_table(inputs, vocabulary, g, dim)
     readers = inputs.readers.select("user_id", "gender", "age")
-    rows = stacked.join(readers, "user_id", "left").join(books, "book_id", "left")
+    heavy = heavy_keys(stacked, "user_id", "book_id")
+    rows = join_lookup(join_lookup(stacked, readers, "user_id", heavy), books, "book_id", heavy)
     filled = I.fill_categories(I.fill_age(rows, median))
     filled = I.fill_avg_rating(filled, g).withColumns({
         "book_genres_count": F.coalesce(F.col("book_genres_count"), F.lit(0)).cast("bigint"),

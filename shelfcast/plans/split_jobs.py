@@ -9,6 +9,7 @@ from shelfcast.functions.expr import smoothed_mean
 from shelfcast.operators import split as S
 from shelfcast.operators.history import global_mean
 from shelfcast.operators.rows import labelled_rows
+from shelfcast.operators.spread import heavy_keys, join_lookup
 from shelfcast.plans.history_jobs import HISTORY_CTE
 from shelfcast.sources.tables import read_table
 
@@ -93,7 +94,8 @@ def split_side_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     g = global_mean(train)
     users = train.groupBy("user_id").agg(F.avg("rating").alias("um"), F.count("rating").alias("un"))
     books = train.groupBy("book_id").agg(F.avg("rating").alias("bm"), F.count("rating").alias("bn"))
-    joined = sided.join(users, "user_id", "left").join(books, "book_id", "left")
+    heavy = heavy_keys(sided, "user_id", "book_id")
+    joined = join_lookup(join_lookup(sided, users, "user_id", heavy), books, "book_id", heavy)
     un = F.coalesce(F.col("un"), F.lit(0)).cast("bigint")
     bn = F.coalesce(F.col("bn"), F.lit(0)).cast("bigint")
     return joined.select(

@@ -32,6 +32,7 @@ CASES = [
     (HJ.cold_start_report, HJ.COLD_START_REPORT_SQL),
     (HJ.history_features, HJ.HISTORY_FEATURES_SQL),
     (HJ.genre_rating_report, HJ.GENRE_RATING_REPORT_SQL),
+    (HJ.point_in_time_features, HJ.POINT_IN_TIME_FEATURES_SQL),
     (TJ.typed_interactions_scan, TJ.TYPED_INTERACTIONS_SCAN_SQL),
     (TJ.genres_scan, TJ.GENRES_SCAN_SQL),
     (TJ.descriptions_scan, TJ.DESCRIPTIONS_SCAN_SQL),
