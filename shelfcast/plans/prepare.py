@@ -18,6 +18,7 @@ from shelfcast.operators import history as H
 from shelfcast.operators import impute as I
 from shelfcast.operators import rows as R
 from shelfcast.operators import text as T
+from shelfcast.operators.encode import apply_narrowing, narrowing_plan
 from shelfcast.operators.spread import heavy_keys, join_lookup
 from shelfcast.operators.vectors import DEFAULT_DIM
 from shelfcast.session import fixed_folder
@@ -138,10 +139,6 @@ def feature_table_path(spark: SparkSession, data_dir: str) -> str:
     return fixed_folder(spark, f"features-{dataset_key(data_dir)}")
 
 
-def write_features(spark: SparkSession, features: DataFrame, path: str) -> None:
-    storage.write_partitioned(features, path, "source")
-
-
 def read_features(spark: SparkSession, path: str, source: str | None = None) -> DataFrame:
     """The written feature table (only ``source`` rows if given; pruned to that partition)."""
     df = storage.read_table_at(spark, path)
@@ -153,12 +150,12 @@ def read_features(spark: SparkSession, path: str, source: str | None = None) ->
 def prepare_features(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Build the static features, write them split by source, and return the written table."""
     target = path or feature_table_path(spark, data_dir)
-    write_features(spark, static_features(spark, data_dir), target)
-    storage.write_manifest(spark, f"{target}-manifest", _feature_manifest(spark, data_dir))
+    about = feature_manifest(spark, data_dir)
+    storage.write_partitioned(static_features(spark, data_dir), target, about=about)
     return read_features(spark, target)
 
 
-def _feature_manifest(spark: SparkSession, data_dir: str) -> dict:
+def feature_manifest(spark: SparkSession, data_dir: str) -> dict:
     return {
         "format": storage.TABLE_FORMAT,
         "inputs": storage.input_versions(spark, [table_path(data_dir, t) for t in FEATURE_INPUTS]),
@@ -169,8 +166,8 @@ def ensure_features(spark: SparkSession, data_dir: str) -> str:
     """Path of an up-to-date feature table for ``data_dir``: the written one when its inputs
     are unchanged since it was written, otherwise a fresh write."""
     path = feature_table_path(spark, data_dir)
-    saved = storage.read_manifest(spark, f"{path}-manifest")
-    if saved != _feature_manifest(spark, data_dir) or not storage.is_complete(spark, path):
+    saved = storage.latest_version(spark, path)
+    if saved is None or saved["about"] != feature_manifest(spark, data_dir):
         prepare_features(spark, data_dir, path)
     return path
 
@@ -185,6 +182,39 @@ def train_rows_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_features(spark, ensure_features(spark, data_dir), source=R.SOURCE_TRAIN)
 
 
+NARROWED_COLUMNS = [
+    "row_id", "user_id", "book_id", "has_read", "author_id", "book_genres_count",
+    "rating", "age", "publication_year", "avg_rating",
+]
+
+
+def ensure_narrowed(spark: SparkSession, data_dir: str) -> str:
+    """Place of the feature table's interaction rows in the smallest column types that hold them.
+
+    One pass profiles all columns, then the rows are written once for every later training run.
+    """
+    features = ensure_features(spark, data_dir)
+    about = {"rows_of": storage.latest_version(spark, features)["folder"]}
+    place = fixed_folder(spark, f"narrowed-{dataset_key(data_dir)}")
+    saved = storage.latest_version(spark, place)
+    if saved is None or saved["about"] != about:
+        rows = read_features(spark, features, R.SOURCE_TRAIN)
+        plan = narrowing_plan(spark, rows, NARROWED_COLUMNS).collect()
+        storage.publish(spark, place, apply_narrowing(rows, plan).write.parquet, about)
+    return place
+
+
+def narrow_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored type, row count and range of every numeric column of the narrowed training rows."""
+    stored = storage.read_table_at(spark, ensure_narrowed(spark, data_dir))
+    kinds = {name: stored.schema[name].dataType.simpleString().upper() for name in NARROWED_COLUMNS}
+    ranges = [F.struct(
+        F.lit(name).alias("column_name"), F.lit(kinds[name]).alias("stored_type"), F.count(F.lit(1)).alias("row_count"),
+        F.min(name).cast("double").alias("min_value"), F.max(name).cast("double").alias("max_value"),
+    ) for name in NARROWED_COLUMNS]
+    return stored.agg(F.array(*ranges).alias("columns")).select(F.inline("columns"))
+
+
 def load_and_merge(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """The enriched table with the genre links, genre list and descriptions beside it."""
     inputs = load_inputs(spark, data_dir)

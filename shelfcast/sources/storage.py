@@ -1,12 +1,15 @@
 """Written tables: the partitioned feature table, the predictions file and saved fitted tables.
 
 Only Spark's own readers and writers are used, so the same code works on local disks, HDFS
-and object stores. A table counts as complete only when its writer's success marker exists.
+and object stores. A rewrite never touches the table it replaces: it goes to a new folder, which
+becomes current when it is complete.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,50 +17,71 @@ from pyspark.sql import functions as F
 
 # Part of every saved-table record: raise it when a change alters what saved tables contain,
 # so tables written by an earlier version are rebuilt instead of reused.
-TABLE_FORMAT = 3
+TABLE_FORMAT = 4
 
 
 class MissingTableError(FileNotFoundError):
-    """Raised when a table is absent or its last write did not finish."""
+    """Raised when nothing complete was ever written to a place."""
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a table whose write committed (its ``_SUCCESS`` marker exists)."""
+def versions(spark: SparkSession, place: str) -> list[dict]:
+    """Everything published at ``place``, oldest first: number, folder and description."""
     try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").limit(1).collect()
-        return True
+        entries = [json.loads(row["value"]) for row in spark.read.text(f"{place}/versions").collect()]
     except AnalysisException:
-        return False
+        return []
+    return sorted(entries, key=lambda entry: (entry["number"], entry["folder"]))
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str = "source") -> None:
-    """Write Snappy Parquet split by ``partition_col``, replacing any earlier table at ``path``.
+def latest_version(spark: SparkSession, place: str) -> dict | None:
+    """The current version, if there is one."""
+    return (versions(spark, place) or [None])[-1]
 
-    Task outputs stay hidden until the job commits, so a run stopped midway leaves no readable
-    partial table: without the commit marker, :func:`read_table_at` refuses the folder.
+
+def publish(spark: SparkSession, place: str, write: Callable[[str], None], about: dict | None = None) -> str:
+    """Let ``write(folder)`` fill a new folder below ``place``, then make it the current version.
+
+    The switch is one small line added to a list, after everything else is written. Until then,
+    and for good if the write fails, readers get the version before. Returns the folder.
+    Earlier versions stay on disk, as a running job may still read them.
     """
-    df.write.mode("overwrite").partitionBy(partition_col).option("compression", "snappy").parquet(path)
+    name = uuid.uuid4().hex[:12]
+    write(f"{place}/{name}")
+    last = latest_version(spark, place)
+    entry = {"number": last["number"] + 1 if last else 1, "folder": name, "about": about}
+    spark.createDataFrame([(json.dumps(entry),)], "value string").coalesce(1).write.mode("append").text(f"{place}/versions")
+    return f"{place}/{name}"
+
+
+def current_folder(spark: SparkSession, place: str) -> str:
+    """Folder of the current version; an error if there is none."""
+    version = latest_version(spark, place)
+    if version is None:
+        raise MissingTableError(f"no complete table at {place}")
+    return f"{place}/{version['folder']}"
+
+
+def write_partitioned(df: DataFrame, place: str, partition_col: str = "source", about: dict | None = None) -> None:
+    """Publish Snappy Parquet split by ``partition_col``; it replaces an earlier table once complete."""
+    writer = df.write.partitionBy(partition_col).option("compression", "snappy")
+    publish(df.sparkSession, place, writer.parquet, about)
 
 
-def read_table_at(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a table written here; a missing or unfinished table is an error, never empty."""
-    if not is_complete(spark, path):
-        raise MissingTableError(f"no complete table at {path}")
-    df = spark.read.parquet(path)
+def read_table_at(spark: SparkSession, place: str, columns: list[str] | None = None) -> DataFrame:
+    """Read the table published at ``place``; a missing one is an error, never empty."""
+    df = spark.read.parquet(current_folder(spark, place))
     return df.select(*columns) if columns else df
 
 
 def write_csv_ordered(df: DataFrame, path: str, order_col: str, columns: list[str], single_file: bool = True) -> None:
     """Write a headed comma-separated file of ``columns`` in ascending ``order_col``.
 
-    The sort runs distributed (range partitions); with ``single_file`` the sorted partitions
-    are concatenated in order by one writer, otherwise each sorted range is its own part file
-    (part files then follow the order of their names).
+    With ``single_file`` one task sorts and writes everything, spilling to disk as needed. For large
+    output leave it off: ranges are then sorted in parallel, each its own part file, and part files
+    follow the order of their names.
     """
-    ordered = df.orderBy(order_col).select(*columns)
-    if single_file:
-        ordered = ordered.coalesce(1)
-    ordered.write.mode("overwrite").option("header", True).csv(path)
+    ordered = df.repartition(1).sortWithinPartitions(order_col) if single_file else df.orderBy(order_col)
+    ordered.select(*columns).write.mode("overwrite").option("header", True).csv(path)
 
 
 def input_versions(spark: SparkSession, paths: list[str]) -> dict:
@@ -81,34 +105,10 @@ def input_versions(spark: SparkSession, paths: list[str]) -> dict:
     return {"files": row["files"], "bytes": row["bytes"], "fingerprint": row["fingerprint"]}
 
 
-def write_manifest(spark: SparkSession, path: str, manifest: dict) -> None:
-    spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "value string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(path)
-
-
-def read_manifest(spark: SparkSession, path: str) -> dict | None:
-    if not is_complete(spark, path):
-        return None
-    rows = spark.read.text(path).collect()
-    if not rows:
-        return None
-    return json.loads(rows[0]["value"])
-
-
-def reuse_or_build(spark: SparkSession, place: str, manifest: dict, build) -> DataFrame:
-    """Return the table saved at ``place`` if it was saved with an equal ``manifest``;
-    otherwise call ``build()``, save its result with the manifest, and return the saved copy.
-
-    The manifest is marked pending before the table is written and completed after, so an
-    interrupted save is never mistaken for a finished one.
-    """
-    table_path, manifest_path = f"{place}/table", f"{place}/manifest"
+def reuse_or_build(spark: SparkSession, place: str, manifest: dict, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table published at ``place`` with an equal ``manifest``, else a new one from ``build()``."""
     manifest = {"format": TABLE_FORMAT, **manifest}
-    saved = read_manifest(spark, manifest_path)
-    if saved == {"state": "complete", **manifest} and is_complete(spark, table_path):
-        return spark.read.parquet(table_path)
-    write_manifest(spark, manifest_path, {"state": "pending", **manifest})
-    build().write.mode("overwrite").parquet(table_path)
-    write_manifest(spark, manifest_path, {"state": "complete", **manifest})
-    return spark.read.parquet(table_path)
+    saved = latest_version(spark, place)
+    if saved is None or saved["about"] != manifest:
+        publish(spark, place, lambda folder: build().write.parquet(folder), manifest)
+    return read_table_at(spark, place)

@@ -37,9 +37,28 @@ def test_reuse_only_with_equal_manifest(spark):
     assert storage.reuse_or_build(spark, place, {"k": 1}, build(2)).first()["v"] == 1
     assert storage.reuse_or_build(spark, place, {"k": 2}, build(3)).first()["v"] == 3
     assert calls == [1, 3]
-    # An interrupted save leaves a pending record, which is never reused.
-    storage.write_manifest(spark, f"{place}/manifest", {"state": "pending", "k": 2})
-    assert storage.reuse_or_build(spark, place, {"k": 2}, build(4)).first()["v"] == 4
+
+
+def test_a_failed_rewrite_leaves_the_table_readable(spark):
+    place = tempfile.mkdtemp(prefix="shelfcast-safe-") + "/t"
+    storage.write_partitioned(spark.createDataFrame([("a", 1)], "source string, v int"), place)
+    broken = spark.createDataFrame([("a", 1), ("b", 0)], "source string, v int").selectExpr("source", "1 / v as v")
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+    try:
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+            storage.write_partitioned(broken, place)
+        with pytest.raises(RuntimeError):
+            storage.publish(spark, place, lambda folder: stopped_midway(spark, folder))
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert [tuple(row) for row in storage.read_table_at(spark, place).collect()] == [(1, "a")]
+    storage.write_partitioned(spark.createDataFrame([("c", 2)], "source string, v int"), place)
+    assert [tuple(row) for row in storage.read_table_at(spark, place).collect()] == [(2, "c")]
+
+
+def stopped_midway(spark, folder):
+    spark.range(3).write.parquet(folder)
+    raise RuntimeError("stopped before the second table")
 
 
 def test_prediction_file_keeps_row_order_and_nulls(spark):
