@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.spread import heavy_keys, join_lookup
@@ -91,3 +91,12 @@ def dense_positions(df: DataFrame, order_col: str = "row_id", name: str = "posit
         *df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(name)
     )
 
+
+def file_order() -> Column:
+    """Sort key of rows just read from files: file, block in it, position in the block. Spark deals
+    blocks into read tasks by size, so the order in which it reads rows isn't theirs."""
+    path = F.col("_metadata.file_path")
+    return F.struct(
+        F.regexp_extract(path, r"part-(\d+)", 1).try_cast("bigint").alias("part"), path.alias("file"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("position"),
+    )

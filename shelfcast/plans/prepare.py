@@ -19,7 +19,7 @@ from shelfcast.operators import impute as I
 from shelfcast.operators import rows as R
 from shelfcast.operators import text as T
 from shelfcast.operators.encode import apply_narrowing, narrowing_plan
-from shelfcast.operators.spread import heavy_keys, join_lookup
+from shelfcast.operators.spread import HeavyKeys, heavy_keys, join_lookup
 from shelfcast.operators.vectors import DEFAULT_DIM
 from shelfcast.session import fixed_folder
 from shelfcast.sources import storage
@@ -47,11 +47,14 @@ class Inputs:
     merged: DataFrame
 
 
-def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:
+def load_inputs(spark: SparkSession, data_dir: str, interactions: DataFrame | None = None) -> Inputs:
     """Read every input with its declared types and build the enriched table: each interaction
-    (source 'train') and pair to score (source 'test') with reader and first catalogue row."""
+    (source 'train') and pair to score (source 'test') with reader and first catalogue row.
+    ``interactions``, for example a cleaned log, stands in for the stored table."""
     t = {name: read_table(spark, data_dir, name) for name in
          ["interactions", "test_pairs", "readers", "books", "book_genres", "genres", "book_descriptions", "book_vectors"]}
+    if interactions is not None:
+        t["interactions"] = interactions
     stacked = R.tagged_union(t["interactions"], t["test_pairs"])
     merged = R.enrich_dimensions(stacked, t["readers"], t["books"])
     return Inputs(t["interactions"], t["test_pairs"], t["readers"], t["books"], t["book_genres"], t["genres"],
@@ -109,22 +112,26 @@ def book_feature_table(inputs: Inputs, vocabulary: DataFrame, g, dim: int = DEFA
 
 
 def static_features(spark: SparkSession, data_dir: str, reuse_vocabulary: bool = True,
-                    settings: T.VocabularySettings = T.VocabularySettings(), dim: int = DEFAULT_DIM) -> DataFrame:
-    """Static feature rows of interactions and pairs to score, without history statistics.
+                    settings: T.VocabularySettings = T.VocabularySettings(), dim: int = DEFAULT_DIM,
+                    interactions: DataFrame | None = None, with_ratings: bool = False) -> DataFrame:
+    """Static feature rows of interactions and pairs to score, without history statistics unless
+    ``with_ratings`` adds those of :data:`RATING_COLUMNS`.
 
     Fills: age with the exact median over all output rows, avg_rating with g, missing numeric
     categories with -1 and text categories with '-1', genre count 0, empty TF-IDF map, zero
     vector.
     """
-    inputs = load_inputs(spark, data_dir)
+    inputs = load_inputs(spark, data_dir, interactions)
     history = R.labelled_rows(inputs.interactions)
     g = H.global_mean(history)
     stacked = R.tagged_union(inputs.interactions, inputs.pairs)
     median = I.median_age(stacked, inputs.readers)
-    vocabulary = vocabulary_for(spark, data_dir, inputs, settings, reuse_vocabulary)
+    vocabulary = vocabulary_for(spark, data_dir, inputs, settings, reuse_vocabulary and interactions is None)
     books = book_feature_table(inputs, vocabulary, g, dim)
     readers = inputs.readers.select("user_id", "gender", "age")
     heavy = heavy_keys(stacked, "user_id", "book_id")
+    if with_ratings:
+        stacked = add_rating_statistics(stacked, history, inputs.books, g, heavy)
     rows = join_lookup(join_lookup(stacked, readers, "user_id", heavy), books, "book_id", heavy)
     filled = I.fill_categories(I.fill_age(rows, median))
     filled = I.fill_avg_rating(filled, g).withColumns({
@@ -132,7 +139,33 @@ def static_features(spark: SparkSession, data_dir: str, reuse_vocabulary: bool =
         "tfidf": F.coalesce(F.col("tfidf"), F.create_map().cast("map<int,double>")),
         "vector": fixed_width(F.col("vector"), dim),
     })
-    return filled.select(*FEATURE_COLUMNS)
+    return filled.select(*FEATURE_COLUMNS, *(RATING_COLUMNS if with_ratings else []))
+
+
+RATING_COLUMNS = ["user_mean_rating", "user_ratings_count", "book_mean_rating", "book_ratings_count", "author_mean_rating"]
+
+
+def add_rating_statistics(rows: DataFrame, history: DataFrame, books: DataFrame, g, heavy: HeavyKeys) -> DataFrame:
+    """Reader, book and author rating statistics from all history, a row's own rating included.
+
+    Keys without ratings get the global mean and count 0. Books without a known author form no
+    group: they get the global mean too. Rows are still narrow here, and authors are looked up by
+    book, so two joins do.
+    """
+    authors = H.author_rating_stats(history, books).where(F.col("author_id") != H.UNKNOWN_AUTHOR)
+    by_book = H.rating_stats(history, "book_id", "book_mean_rating", "book_ratings_count").join(
+        H.book_authors(books).join(authors, "author_id").drop("author_id"), "book_id", "full"
+    )
+    by_user = H.rating_stats(history, "user_id", "user_mean_rating", "user_ratings_count")
+    joined = join_lookup(join_lookup(rows, by_user, "user_id", heavy), by_book, "book_id", heavy)
+    return joined.withColumns({
+        name: F.coalesce(F.col(name), F.lit(0) if name.endswith("_count") else g) for name in RATING_COLUMNS
+    })
+
+
+def static_features_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The static feature rows with reader, book and author rating statistics."""
+    return static_features(spark, data_dir, with_ratings=True)
 
 
 def feature_table_path(spark: SparkSession, data_dir: str) -> str:
@@ -147,11 +180,16 @@ def read_features(spark: SparkSession, path: str, source: str | None = None) ->
     return df.select(*FEATURE_COLUMNS)
 
 
-def prepare_features(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Build the static features, write them split by source, and return the written table."""
+def prepare_features(
+    spark: SparkSession, data_dir: str, path: str | None = None, interactions: DataFrame | None = None
+) -> DataFrame:
+    """Build the static features, write them split by source, and return the written table.
+
+    With ``interactions`` in place of the stored log, give a ``path`` of its own.
+    """
     target = path or feature_table_path(spark, data_dir)
     about = feature_manifest(spark, data_dir)
-    storage.write_partitioned(static_features(spark, data_dir), target, about=about)
+    storage.write_partitioned(static_features(spark, data_dir, interactions=interactions), target, about=about)
     return read_features(spark, target)
 
 
@@ -258,3 +296,19 @@ LEFT JOIN first_books b ON b.book_id = j.book_id
 LEFT JOIN gc ON gc.book_id = j.book_id
 LEFT JOIN book_vectors v ON v.book_id = j.book_id
 """
+
+STATIC_FEATURES_WITH_RATINGS_SQL = f"""
+WITH base AS ({STATIC_FEATURES_WITHOUT_WEIGHTS_SQL}),
+h AS (SELECT user_id, book_id, CASE WHEN isnan(rating) THEN NULL ELSE rating END AS rating FROM interactions WHERE has_read = 1),
+gm AS (SELECT avg(rating) AS g FROM h),
+us AS (SELECT user_id, avg(rating) AS m, count(rating) AS n FROM h GROUP BY user_id),
+bs AS (SELECT book_id, avg(rating) AS m, count(rating) AS n FROM h GROUP BY book_id),
+fb AS (SELECT book_id, min(row_id) AS first_row FROM books GROUP BY book_id),
+au AS (SELECT fb.book_id, b.author_id FROM fb JOIN books b ON b.book_id = fb.book_id AND b.row_id = fb.first_row
+       WHERE b.author_id IS NOT NULL),
+aus AS (SELECT author_id, avg(rating) AS m FROM h JOIN au USING (book_id) GROUP BY author_id)
+SELECT base.*, coalesce(us.m, g) AS user_mean_rating, coalesce(us.n, 0) AS user_ratings_count, coalesce(bs.m, g) AS book_mean_rating,
+       coalesce(bs.n, 0) AS book_ratings_count, coalesce(aus.m, g) AS author_mean_rating
+FROM base CROSS JOIN gm LEFT JOIN us ON us.user_id = base.user_id LEFT JOIN bs ON bs.book_id = base.book_id
+LEFT JOIN au ON au.book_id = base.book_id LEFT JOIN aus ON aus.author_id = au.author_id
+"""

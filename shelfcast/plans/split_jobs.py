@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.expr import smoothed_mean
 from shelfcast.operators import split as S
-from shelfcast.operators.history import global_mean
+from shelfcast.operators.drift import column_drift
+from shelfcast.operators.history import HISTORY_FEATURES, attach_history_features, fit_history, global_mean, with_author
 from shelfcast.operators.rows import labelled_rows
 from shelfcast.operators.spread import heavy_keys, join_lookup
-from shelfcast.plans.history_jobs import HISTORY_CTE
+from shelfcast.plans.history_jobs import HISTORY_CTE, history_features
 from shelfcast.sources.tables import read_table
 
 
@@ -124,3 +125,14 @@ SELECT s.row_id, s.side,
             ELSE (SELECT g FROM gt) END AS book_te
 FROM sided s LEFT JOIN us USING (user_id) LEFT JOIN bs USING (book_id)
 """
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per history feature: its mean on the rows the model learns from and on the pairs it scores,
+    and the largest gap between their cumulative shares."""
+    interactions, books = read_table(spark, data_dir, "interactions"), read_table(spark, data_dir, "books")
+    train = _sides(spark, data_dir).where(F.col("side") == S.TRAIN)
+    tables = fit_history(train, interactions, books, read_table(spark, data_dir, "book_genres"))
+    rated = with_author(train.where("rating is not null").select("row_id", "user_id", "book_id"), books)
+    drift = column_drift(attach_history_features(rated, tables), history_features(spark, data_dir), HISTORY_FEATURES)
+    return drift.withColumnsRenamed({"first_mean": "training_mean", "second_mean": "scoring_mean"})

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators.rows import dense_positions, file_order
 from shelfcast.sources.schemas import FLOAT_TYPES, TABLE_SCHEMAS
 
 # Tokens a headed CSV uses for a missing number or date; they become null on read. Text
@@ -51,7 +52,8 @@ def read_csv_typed(spark: SparkSession, path: str, table: str, multiline: bool =
     the usual missing-value tokens become null. ``multiline`` is needed for quoted prose with
     line breaks (descriptions); it makes a file unsplittable, so use it only there.
     ``null_value`` is the text written for a missing value; with the default empty field an
-    empty text cannot be told from a missing one and both read as null.
+    empty text cannot be told from a missing one and both read as null. A file without the declared
+    ``row_id`` gets one: the rows' positions in file order.
     """
     raw = (
         spark.read.option("header", True)
@@ -62,13 +64,18 @@ def read_csv_typed(spark: SparkSession, path: str, table: str, multiline: bool =
         .csv(path)
     )
     declared = dict(TABLE_SCHEMAS[table])
+    unnumbered = "row_id" in declared and "row_id" not in raw.columns
+    if unnumbered:
+        raw = raw.withColumn("_file_order", file_order())
     cleaned = raw.select(
         *[
-            F.col(c) if declared.get(c) == "string" else
+            F.col(c) if declared.get(c) == "string" or c == "_file_order" else
             F.when(F.col(c).isin(*CSV_NULL_TOKENS), None).otherwise(F.col(c)).alias(c)
             for c in raw.columns
         ]
     )
+    if unnumbered:
+        cleaned = dense_positions(cleaned, "_file_order", "row_id").drop("_file_order")
     if "event_time" in declared:
         cleaned = cleaned.withColumn("event_time", F.to_timestamp_ntz(F.col("event_time")))
     return apply_declared_types(cleaned, table)

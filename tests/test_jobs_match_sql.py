@@ -5,6 +5,7 @@ import pytest
 from compare import assert_same_rows, duckdb_frame
 from shelfcast.plans import evaluation_jobs as EJ
 from shelfcast.plans import history_jobs as HJ
+from shelfcast.plans import intake_jobs as IJ
 from shelfcast.plans import split_jobs as SJ
 from shelfcast.plans import stream_jobs as ST
 from shelfcast.plans import table_jobs as TJ
@@ -33,6 +34,9 @@ CASES = [
     (HJ.history_features, HJ.HISTORY_FEATURES_SQL),
     (HJ.genre_rating_report, HJ.GENRE_RATING_REPORT_SQL),
     (HJ.point_in_time_features, HJ.POINT_IN_TIME_FEATURES_SQL),
+    (IJ.check_raw_inputs, IJ.CHECK_RAW_INPUTS_SQL),
+    (IJ.clean_interactions, IJ.CLEAN_INTERACTIONS_SQL),
+    (IJ.column_profile, IJ.COLUMN_PROFILE_SQL),
     (TJ.typed_interactions_scan, TJ.TYPED_INTERACTIONS_SCAN_SQL),
     (TJ.genres_scan, TJ.GENRES_SCAN_SQL),
     (TJ.descriptions_scan, TJ.DESCRIPTIONS_SCAN_SQL),
@@ -88,3 +92,5 @@ def test_static_features_match_sql(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
     got = P.static_features(spark, data_dir, reuse_vocabulary=False).drop("tfidf")
     assert_same_rows(got, duckdb_frame(data_dir, P.STATIC_FEATURES_WITHOUT_WEIGHTS_SQL))
+    with_ratings = P.static_features_with_ratings(spark, data_dir).drop("tfidf")
+    assert_same_rows(with_ratings, duckdb_frame(data_dir, P.STATIC_FEATURES_WITH_RATINGS_SQL))
