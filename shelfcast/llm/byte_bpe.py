@@ -19,6 +19,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # No match of the split pattern spans these places: it ends before white space that follows a
 # visible character, and a run of letters or digits ends where another kind of character begins.
 SAFE_BOUNDARY = regex.compile(r"(?<=\S)(?=\s)|(?<=\p{L})(?=[^\p{L}])|(?<=\p{N})(?=[^\p{N}])")
+# The split pattern looks ahead after white space and fails on runs of a million characters. A run
+# is one token piece up to its last character, which belongs to what follows.
+LONG_SPACE = regex.compile(r"\p{White_Space}{100000,}+(?=(.?))", regex.DOTALL)
 RANK_FILE = "byte_bpe_50k.tiktoken"
 PIECE_CHARS = 100_000
 BATCH_CHARS = 2_000_000
@@ -48,7 +51,16 @@ def encode_text(encoding: tiktoken.Encoding, text: str, piece_chars: int = PIECE
     """Ids of a whole text; strings of special tokens in it are ordinary text."""
     if len(text) <= piece_chars:
         return encoding.encode_ordinary(text)
-    return [token for piece in safe_pieces(text, piece_chars) for token in encoding.encode_ordinary(piece)]
+    ids, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - 1 if run[1] else run.end()
+        for piece in safe_pieces(text[start : run.start()], piece_chars):
+            ids += encoding.encode_ordinary(piece)
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        start = end
+    for piece in safe_pieces(text[start:], piece_chars):
+        ids += encoding.encode_ordinary(piece)
+    return ids
 
 
 def encode_documents(documents: DataFrame, folder: str | None = None, rank_file: str = RANK_FILE) -> DataFrame:

@@ -27,8 +27,13 @@ PLACE_BITS = 26
 def smallest_of_runs(hashes: np.ndarray, run: int) -> np.ndarray:
     """Position of the smallest value in each run of `run` neighbours; the first one of equals.
 
-    Values compare by their upper bits, then by position, so equal runs choose alike.
+    Values compare by their upper bits, then by position, so equal runs choose alike. Positions
+    have 26 bits, so longer inputs are cut into parts that share all runs across a cut.
     """
+    part = 2**PLACE_BITS - run
+    if len(hashes) > part + run:
+        starts = range(0, len(hashes) - run + 1, part)
+        return np.concatenate([start + smallest_of_runs(hashes[start : start + part + run - 1], run) for start in starts])
     keys = hashes >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
     width = 1
     while width < run:

@@ -8,19 +8,21 @@ extreme-value distribution, which turns a passage's sum into how unlikely it is
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.worker_state import held
 
-WORD = re.compile(r"\w+")
+# Letters with their combining marks, digits and connectors: one list for counting and for scoring.
+WORD_PATTERN = r"[\p{IsAlphabetic}\p{M}\p{Nd}\p{Pc}\u200c\u200d]+"
+WORD = regex.compile(WORD_PATTERN)
 LABELLED_ROWS = 20_000
 PRIOR_SHARE = 0.05  # weight of the prior, as a share of all counted uses
 LEXICON_WORDS = 50_000
@@ -151,7 +153,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, labelled_rows: int =
         .distinct()
     )
     counted = texts.where("counted")
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)(\w+)"))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), 0)
     before = F.concat(F.array(F.lit("")), F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))))
     uses = (
         counted.select(words.alias("words"), "toxic")

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpus import ODD_ROWS, documents, near_copies
@@ -149,3 +150,11 @@ def test_pipeline_stages_keep_columns_and_clean_rows(spark, data_root):
         assert kept.count() > 0.8 * docs.count()
         docs = kept.checkpoint()
     assert corpus_pipeline.pack_sequences(spark, docs, folder).select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_training_and_scoring_split_words_alike(spark):
+    texts = ["हिन्दी में लिखा", "cafe\u0301 naïve", "a_b-c 12½ x²", "می\u200cخواهم", "Ünï-Çode", "東京 ok"]
+    found = spark.createDataFrame([(text,) for text in texts], "text string").select(
+        F.regexp_extract_all("text", F.lit(toxicity.WORD_PATTERN), 0)
+    )
+    assert [row[0] for row in found.collect()] == [toxicity.WORD.findall(text) for text in texts]

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from corpus import ODD_ROWS, documents, near_copies
+from shelfcast.llm import repeated_windows
 from shelfcast.llm.graph import connected_components
 from shelfcast.llm.jaccard_join import near_duplicates
 from shelfcast.llm.repeated_windows import remove_repeated_windows
@@ -78,3 +79,11 @@ def test_empty_tables(spark):
     empty = documents(spark, [])
     assert near_duplicates(empty).count() == 0
     assert remove_repeated_windows(empty).count() == 0
+
+
+def test_smallest_of_runs_over_parts(monkeypatch):
+    hashes = np.random.default_rng(3).integers(0, 2**63, 5000, dtype=np.uint64)
+    whole = repeated_windows.smallest_of_runs(hashes, 7)
+    assert whole.tolist() == [k + int(np.argmin(hashes[k : k + 7])) for k in range(len(hashes) - 6)]
+    monkeypatch.setattr(repeated_windows, "PLACE_BITS", 8)
+    assert repeated_windows.smallest_of_runs(hashes, 7).tolist() == whole.tolist()
