@@ -33,11 +33,23 @@ class VocabularySettings:
         return asdict(self)
 
 
+SPLIT_BYTES = 128 << 20
+
+
+def over_all_cores(texts: DataFrame) -> DataFrame:
+    """Spread a table over the cluster's cores if it is too small for one read task per core.
+
+    Tokenising is costly, and a few small files would be tokenised by a few tasks. A larger table
+    already has more tasks than cores and isn't moved.
+    """
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    size = int(texts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    return texts.repartition(cores) if size < cores * SPLIT_BYTES else texts
+
+
 def text_terms(descriptions: DataFrame, id_cols: list[str]) -> DataFrame:
     """Per text row, the array ``terms`` of its words and adjacent word pairs."""
-    # Tokenising is the costly step; a table stored as a few large unsplittable files would
-    # otherwise tokenise in a few tasks, so spread it over the cluster's cores first.
-    descriptions = descriptions.repartition(descriptions.sparkSession.sparkContext.defaultParallelism)
+    descriptions = over_all_cores(descriptions)
     # Tokens get their own column first, so the regular expression runs once per text rather
     # than once for the unigrams and again for each side of the bigrams.
     tokens = descriptions.select(*id_cols, word_tokens(F.col("description")).alias("_tokens"))
