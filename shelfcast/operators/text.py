@@ -43,7 +43,7 @@ def over_all_cores(texts: DataFrame) -> DataFrame:
     already has more tasks than cores and isn't moved.
     """
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    size = int(texts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    size = int(texts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return texts.repartition(cores) if size < cores * SPLIT_BYTES else texts
 
 
