@@ -9,6 +9,7 @@ from shelfcast.plans import intake_jobs as IJ
 from shelfcast.plans import split_jobs as SJ
 from shelfcast.plans import stream_jobs as ST
 from shelfcast.plans import table_jobs as TJ
+from shelfcast.plans import taste_jobs as AJ
 from shelfcast.plans import text_jobs as XJ
 
 CASES = [
@@ -34,6 +35,7 @@ CASES = [
     (HJ.history_features, HJ.HISTORY_FEATURES_SQL),
     (HJ.genre_rating_report, HJ.GENRE_RATING_REPORT_SQL),
     (HJ.point_in_time_features, HJ.POINT_IN_TIME_FEATURES_SQL),
+    (AJ.similar_books, AJ.SIMILAR_BOOKS_SQL),
     (IJ.check_raw_inputs, IJ.CHECK_RAW_INPUTS_SQL),
     (IJ.clean_interactions, IJ.CLEAN_INTERACTIONS_SQL),
     (IJ.column_profile, IJ.COLUMN_PROFILE_SQL),
