@@ -106,49 +106,95 @@ class CharTagger:
                 move = means[name] / (1 - 0.9**step) / (np.sqrt(squares[name] / (1 - 0.99**step)) + 1e-6)
                 self.weights[name] -= (rate * (1 - step / (steps + 1)) * move).astype(np.float32)
 
-    def decode(self, codes: np.ndarray) -> np.ndarray:
-        """The likeliest tags (time, window) of codes (time, window)."""
-        scores, _ = self.read(codes)
-        changes, best = self.weights["changes"][:, :, None], scores[0]
-        came = np.zeros(scores.shape, np.uint8)
+    def after_change(self, best: np.ndarray) -> np.ndarray:
+        """The best sum with a change to each tag, from sums per tag (..., tag, window)."""
+        changes = self.weights["changes"][:, :, None]
+        highest = best[..., 0, None, :] + changes[0]
+        for tag in range(1, self.tags):
+            np.maximum(highest, best[..., tag, None, :] + changes[tag], out=highest)
+        return highest
+
+    def passages(self, scores: np.ndarray) -> np.ndarray:
+        """(window, tag, next tag): the best sum through a window from its first tag to the next window's."""
+        best = np.full((self.tags, *scores.shape[1:]), -np.inf, np.float32)
+        for tag in range(self.tags):
+            best[tag, tag] = scores[0, tag]
+        for own in scores[1:]:
+            best = self.after_change(best)
+            best += own
+        return np.ascontiguousarray(self.after_change(best).transpose(2, 0, 1))
+
+    def paths(self, scores: np.ndarray, entries: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The best tags (time, last tag, window) that end in each last tag, and their sums (last tag, window).
+
+        `entries` (tag, window) is what each first tag brings from the text before the window.
+        """
+        changes, came, best = self.weights["changes"][:, :, None], np.zeros(scores.shape, np.uint8), np.empty_like(scores)
+        best[0] = entries + scores[0]
         for t in range(1, len(scores)):
-            highest = best[0] + changes[0]
+            highest = best[t - 1, 0] + changes[0]
             for tag in range(1, self.tags):
-                other = best[tag] + changes[tag]
+                other = best[t - 1, tag] + changes[tag]
                 # The last tag to beat all before it is the best one, and also the largest number.
                 np.maximum(came[t], (other > highest) * np.uint8(tag), out=came[t])
                 np.maximum(highest, other, out=highest)
-            best = highest + scores[t]
-        tags = np.empty(codes.shape, np.uint8)
-        tags[-1] = best.argmax(axis=0)
-        every = np.arange(codes.shape[1])
+            np.add(highest, scores[t], out=best[t])
+        every = np.arange(len(lengths))
+        ends = np.repeat(np.arange(self.tags, dtype=np.uint8)[:, None], len(lengths), axis=1)
+        tags = ends
         for t in range(len(scores) - 1, 0, -1):
-            tags[t - 1] = came[t, tags[t], every]
-        return tags
+            earlier = came[t].take(tags.astype(np.intp) * len(lengths) + every)
+            came[t] = tags
+            tags = np.where(lengths == t, ends, earlier)
+        came[0] = tags
+        return came, best[lengths - 1, :, every].T
 
     def tag_texts(self, texts: list[np.ndarray]) -> list[np.ndarray]:
-        """Tags of each text's codes, from overlapping windows decoded many at a time.
+        """The likeliest tags of each text's codes, over the whole text.
 
-        Where two windows overlap, each character takes its tag from the window in which it is
-        farther from the edge.
+        Overlapping windows are read many at a time. Where two overlap, their scores are averaged,
+        and the later one decides. Each window passes on the best sum per tag, so the tags are those
+        of one search through the whole text, and no change of tag at a border escapes its cost.
         """
-        starts = [np.arange(0, max(len(own) - (WINDOW - STRIDE), 1), STRIDE) for own in texts]
-        windows = np.full((sum(map(len, starts)), WINDOW), PAD, np.uint8)
+        overlap = WINDOW - STRIDE
+        begins = [np.arange(0, max(len(own) - overlap, 1), STRIDE) for own in texts]
+        windows = np.full((sum(map(len, begins)), WINDOW), PAD, np.uint8)
+        lengths, last = np.full(len(windows), STRIDE), np.zeros(len(windows), bool)
         at = 0
-        for own, begins in zip(texts, starts):
-            for begin in begins:
+        for own, places in zip(texts, begins):
+            for begin in places:
                 piece = own[begin : begin + WINDOW]
                 windows[at, : len(piece)] = piece
                 at += 1
-        decoded, at, result = np.empty_like(windows), 0, []
+            lengths[at - 1], last[at - 1] = max(len(own) - places[-1], 1), True
+        first = np.roll(last, 1)
+
+        found, sums = [], [np.zeros((self.tags, 0), np.float32)]
+        edge, entry = np.zeros((overlap, self.tags, 1), np.float32), np.zeros(self.tags, np.float32)
         for k in range(0, len(windows), WINDOWS_AT_ONCE):
-            decoded[k : k + WINDOWS_AT_ONCE] = self.decode(np.ascontiguousarray(windows[k : k + WINDOWS_AT_ONCE].T)).T
-        half = (WINDOW - STRIDE) // 2
-        for own, begins in zip(texts, starts):
-            tags = np.zeros(len(own), np.uint8)
-            for k, begin in enumerate(begins):
-                skip = half if k else 0
-                tags[begin + skip : begin + WINDOW] = decoded[at, skip : len(own) - begin]
-                at += 1
-            result.append(tags)
-        return result
+            part = slice(k, k + WINDOWS_AT_ONCE)
+            scores, _ = self.read(np.ascontiguousarray(windows[part].T))
+            before = np.concatenate([edge, scores[STRIDE:, :, :-1]], axis=2)
+            edge = scores[STRIDE:, :, -1:].copy()
+            scores[:overlap] = np.where(first[part], scores[:overlap], (scores[:overlap] + before) / 2)
+            onward = iter(self.passages(scores[:STRIDE, :, ~last[part]]))
+            entries = np.zeros((self.tags, scores.shape[2]), np.float32)
+            for own, ends_text in enumerate(last[part].tolist()):
+                entries[:, own] = entry
+                entry = np.zeros_like(entry) if ends_text else (entry[:, None] + next(onward)).max(axis=0)
+                entry -= entry.max()
+            tags, reached = self.paths(scores, entries, lengths[part])
+            found.append(tags)
+            sums.append(reached)
+
+        # From each text's end backwards: a window's first tag decides the last tag of the one before.
+        reached = np.concatenate(sums, axis=1)
+        leading = (reached[:, None] + self.weights["changes"][:, :, None]).argmax(axis=0).T.tolist()
+        ends, tag = reached.argmax(axis=0), 0
+        for at in range(len(windows) - 1, -1, -1):
+            if not last[at]:
+                ends[at] = leading[at][tag]
+            tag = found[at // WINDOWS_AT_ONCE][0, ends[at], at % WINDOWS_AT_ONCE]
+        chosen = [own[:, ends[k * WINDOWS_AT_ONCE :][: own.shape[2]], np.arange(own.shape[2])].T for k, own in enumerate(found)]
+        pieces = (window[:length] for part, k in zip(chosen, range(0, len(windows), WINDOWS_AT_ONCE)) for window, length in zip(part, lengths[k:]))
+        return [np.concatenate([next(pieces) for _ in places])[: len(own)] for own, places in zip(texts, begins)]
