@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import reduce
+from heapq import nsmallest
 from itertools import chain
 
 import numpy as np
@@ -33,6 +34,7 @@ SIGN = re.compile(r"@|\+[0-9]|[0-9]{3}")
 
 TRAINING_WINDOWS = 3_000
 TRAINING_LENGTH = 64
+PLACES_PER_TEXT = 4
 # Texts tagged together: about as many windows as the tagger decodes at once.
 SLICE_BYTES = 100_000
 # Digits that an added span of a kind needs; an added email needs an @.
@@ -91,12 +93,16 @@ def tagged_spans(text: str, tags: np.ndarray, known: list[Span]) -> list[Span]:
 
 
 def training_windows(text: str, length: int = TRAINING_LENGTH) -> Iterator[tuple[bytes, bytes]]:
-    """Codes and tags around each base span of a text, and around other signs and plain places."""
+    """Codes and tags around base spans of a text, around signs of any kind and around plain places.
+
+    Of the spans and of the signs, at most four each are taken, from anywhere in the text by a hash.
+    """
     codes, tags = to_codes(text), np.zeros(len(text), np.uint8)
     spans = base_spans(text)
     for start, kind, end in spans:
         tags[start:end] = kind + 1
-    places = [start for start, _, _ in spans[:4]] + [m.start() for _, m in zip(range(4), SIGN.finditer(text))]
+    found = ([start for start, _, _ in spans], (match.start() for match in SIGN.finditer(text)))
+    places = [place for own in found for place in nsmallest(PLACES_PER_TEXT, own, key=lambda place: place * 2654435761 % 2**32)]
     for place in [*places, len(text) // 2, len(text) // 3]:
         begin = max(0, place - (place * 7 + len(text)) % (length - 16))
         window, own = np.full(length, PAD, np.uint8), np.zeros(length, np.uint8)

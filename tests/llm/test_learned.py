@@ -139,6 +139,18 @@ def test_tagger_keeps_base_spans(spark):
     assert learn_tagger(docs.where("doc_id >= 900")) is None
 
 
+def test_tagger_adds_spans_that_the_patterns_miss(spark):
+    # Made-up numbers: a plus sign in front makes them phone numbers, brackets hide it from the pattern.
+    rng = random.Random(8)
+    numbers = ["".join(rng.choices("0123456789", k=9)) for _ in range(600)]
+    rows = [(k, f"{near_copies(k, 1, 1, (5, 40))[0]} call +49 {number[:3]} {number[3:]} today") for k, number in enumerate(numbers)]
+    tagger = learn_tagger(documents(spark, rows))
+    hidden = [(k, f"{near_copies(k, 1, 1, (5, 40))[0]} call (+)49 {number[:3]} {number[3:]} today") for k, number in enumerate(numbers[:50])]
+    found = find_spans(documents(spark, hidden), tagger).collect()
+    assert all(row.base_spans == "" for row in found)
+    assert sum("phone:" in row.spans for row in found) >= 25
+
+
 def test_pipeline_stages_keep_columns_and_clean_rows(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
