@@ -10,7 +10,7 @@ import re
 from collections.abc import Iterator
 from functools import reduce
 from heapq import nsmallest
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +35,12 @@ SIGN = re.compile(r"@|\+[0-9]|[0-9]{3}")
 TRAINING_WINDOWS = 3_000
 TRAINING_LENGTH = 64
 PLACES_PER_TEXT = 4
-# Texts tagged together: about as many windows as the tagger decodes at once.
-SLICE_BYTES = 100_000
+# Texts tagged together. Few of them need the tagger, so a slice gives it about as many windows as it reads at once.
+SLICE_BYTES = 1_000_000
 # Digits that an added span of a kind needs; an added email needs an @.
 LEAST_DIGITS = {"email": 0, "ip": 4, "card": 14, "phone": 10}
+# So a text without an @ and without four digits can't gain a span, and the tagger needn't read it.
+MAY_GAIN = re.compile(r"@|[0-9](?:[^0-9]*+[0-9]){3}")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -135,12 +137,13 @@ def learn_tagger(documents: DataFrame, windows: int = TRAINING_WINDOWS) -> CharT
 
 
 def spans_of_texts(texts: list[str | None], tagger: CharTagger | None) -> Iterator[tuple[str, list[Span], list[Span]]]:
-    """(text, base spans, all spans) per text; all texts are tagged together."""
+    """(text, base spans, all spans) per text; all texts that may gain a span are tagged together."""
     texts = [text or "" for text in texts]
-    tags = tagger.tag_texts([to_codes(text) for text in texts]) if tagger else [np.zeros(len(text), np.uint8) for text in texts]
-    for text, own in zip(texts, tags):
+    read = [tagger is not None and MAY_GAIN.search(text) is not None for text in texts]
+    tags = iter(tagger.tag_texts([to_codes(text) for text in compress(texts, read)]) if any(read) else [])
+    for text, tagged in zip(texts, read):
         base = base_spans(text)
-        yield text, base, sorted(base + tagged_spans(text, own, base))
+        yield text, base, sorted(base + tagged_spans(text, next(tags), base)) if tagged else base
 
 
 def listed(spans: list[Span]) -> str:

@@ -14,7 +14,7 @@ from corpus import ODD_ROWS, documents, near_copies
 from shelfcast.llm import toxicity
 from shelfcast.llm.line_spread import remove_widespread_lines
 from shelfcast.llm.neighbours import nearest_neighbours
-from shelfcast.llm.private_spans import base_spans, find_spans, learn_tagger, mask_documents
+from shelfcast.llm.private_spans import MAY_GAIN, base_spans, find_spans, learn_tagger, mask_documents, tagged_spans
 
 
 @pytest.fixture(scope="module")
@@ -139,6 +139,18 @@ def test_tagger_keeps_base_spans(spark):
     assert learn_tagger(docs.where("doc_id >= 900")) is None
 
 
+def test_texts_that_the_tagger_skips_gain_no_span():
+    rng = np.random.default_rng(9)
+    gained = 0
+    for _ in range(5000):
+        text = "".join(rng.choice(list("ab @.-1234"), rng.integers(1, 25), p=[0.3, 0.2, 0.2, 0.02, 0.04, 0.04, 0.05, 0.05, 0.05, 0.05]))
+        tags = np.repeat(rng.integers(0, 5, 3), 9)[: len(text)].astype(np.uint8)
+        if tagged_spans(text, tags, []):
+            gained += 1
+            assert MAY_GAIN.search(text), text
+    assert gained > 50
+
+
 def test_tagger_adds_spans_that_the_patterns_miss(spark):
     # Made-up numbers: a plus sign in front makes them phone numbers, brackets hide it from the pattern.
     rng = random.Random(8)
