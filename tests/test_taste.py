@@ -42,3 +42,18 @@ def test_suggestions_match_a_full_search(spark, monkeypatch, per_block):
     for user, vector in readers.items():
         open_books = sorted((-float(vector @ own), book) for book, own in books.items() if (user, book) not in met)
         assert found[user] == [(place, book, 5.0 - score) for place, (score, book) in enumerate(open_books[:5], start=1)]
+
+
+def test_readers_meet_only_blocks_that_could_hold_a_better_book(spark, monkeypatch):
+    monkeypatch.setattr(T, "BOOKS_PER_BLOCK", 10)
+    asked, search = [], T.best_in_blocks
+    monkeypatch.setattr(T, "best_in_blocks", lambda rows, *rest: asked.append(rows.count()) or search(rows, *rest))
+    readers = spark.createDataFrame([(user, [0.5, 1.0, 0.1]) for user in range(30)], "user_id long, vector array<double>")
+    books = spark.createDataFrame([(book, [1.0, book / 10, 0.1]) for book in range(100)], "book_id long, vector array<double>")
+    # The last reader has met the whole first block, so it goes on to the others.
+    met = spark.createDataFrame([(29, book) for book in range(90, 100)], "user_id long, book_id long")
+    found = T.best_unmet(T.TasteVectors(5.0, readers, books), met, 3).collect()
+    assert {(r.user_id, r.position, r.book_id) for r in found} == {
+        (user, place, (90 if user == 29 else 100) - place) for user in range(30) for place in (1, 2, 3)
+    }
+    assert asked == [30, 9]
