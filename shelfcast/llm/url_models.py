@@ -111,20 +111,24 @@ def differences(learned: dict[bool, RunCounts], urls: Sequence[str | None]) -> n
 def best_limit(examples: DataFrame) -> float:
     """The difference with the best mean share of examples told right, midway between neighbouring values.
 
-    One half of the examples, by a hash, teaches models that the other half is told apart with.
-    Differences count in steps of 0.001.
+    The examples are halved by a hash, and each half is told apart with models of the other, so every
+    one counts. Differences count in steps of 0.001.
     """
     half = F.pmod(F.xxhash64("url"), F.lit(2))
     if examples.select("good", half).distinct().count() < 4:
         return 0.0
-    learned = learn_runs(examples.where(half == 0))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            steps = np.round(differences(learned, batch["url"].to_pylist()) * 1000).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["good"], pa.array(steps)], ["good", "step"])
+    def steps(own: int) -> DataFrame:
+        learned = learn_runs(examples.where(half != own))
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = np.round(differences(learned, batch["url"].to_pylist()) * 1000).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([batch["good"], pa.array(found)], ["good", "step"])
+
+        return examples.where(half == own).mapInArrow(score, "good boolean, step long")
 
-    held = examples.where(half == 1).mapInArrow(score, "good boolean, step long").groupBy("step").agg(
+    held = steps(0).unionByName(steps(1)).groupBy("step").agg(
         F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")
     ).orderBy("step").toPandas()
     told = (held["bad"].cumsum() / held["bad"].sum() - held["good"].cumsum() / held["good"].sum()).to_numpy()
