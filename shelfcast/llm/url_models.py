@@ -8,6 +8,7 @@ The counts are kept in tables of a fixed size, so the models don't grow with the
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -56,6 +57,13 @@ class RunCounts:
     totals: np.ndarray
     kinds: np.ndarray
 
+    def __getstate__(self) -> dict[str, bytes]:
+        """Compressed, since every executor keeps a copy on disk and most counts are small or 0."""
+        return {name: zlib.compress(counts.tobytes(), 1) for name, counts in vars(self).items()}
+
+    def __setstate__(self, state: dict[str, bytes]) -> None:
+        vars(self).update({name: np.frombuffer(zlib.decompress(counts), np.float32) for name, counts in state.items()})
+
     def log_likelihood(self, owner: np.ndarray, runs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """Mean log probability per byte of each URL."""
         chance = np.full(len(owner), 1 / SYMBOLS)
