@@ -7,6 +7,7 @@ the partitions that it finds likeliest, where candidates are ranked exactly.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -102,6 +103,21 @@ def fit_router(vectors: np.ndarray, parts: int) -> Router | None:
     return Router(vectors, targets)
 
 
+def fitted_router(sample: DataFrame, parts: int) -> Router | None:
+    """`fit_router` over the vectors of a small sample, run in one task: the driver gets only the result."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = [to_matrix(batch["vector"]) for batch in batches if len(batch)]
+        if tables:
+            table = np.concatenate(tables)
+            table = np.unique(table / np.abs(table).max(axis=1, keepdims=True), axis=0)
+            router = fit_router(table / np.linalg.norm(table, axis=1, keepdims=True), parts)
+            yield pa.RecordBatch.from_pydict({"router": [pickle.dumps(router)]})
+
+    found = sample.select("vector").coalesce(1).mapInArrow(fit, "router binary").first()
+    return pickle.loads(found.router) if found else None
+
+
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """Rows (vec_id, vector) whose vector is neither null nor all zero, with finite parts only."""
     usable = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
@@ -149,10 +165,7 @@ def nearest_neighbours(
     widths = usable.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     width = widths.width if widths else 0
     usable = usable.where(F.size("vector") == width)
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).collect()
-    table = np.array([row.vector for row in sample], dtype=np.float64).reshape(-1, max(width, 1))
-    table = np.unique(table / np.abs(table).max(axis=1, keepdims=True), axis=0)
-    router = fit_router(table / np.linalg.norm(table, axis=1, keepdims=True), partitions)
+    router = fitted_router(usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows), partitions)
 
     def route(rows: DataFrame, choices: int) -> DataFrame:
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpus import ODD_ROWS, documents, near_copies
-from shelfcast.llm import toxicity
+from shelfcast.llm import neighbours, toxicity
 from shelfcast.llm.line_spread import remove_widespread_lines
 from shelfcast.llm.neighbours import nearest_neighbours
 from shelfcast.llm.private_spans import MAY_GAIN, base_spans, find_spans, learn_tagger, mask_documents, tagged_spans
@@ -76,6 +76,14 @@ def test_widespread_lines(spark):
     assert Counter((r.doc_id, r.text) for r in found.collect()) == Counter(expected)
 
 
+def test_router_is_fitted_outside_the_driver(spark, monkeypatch):
+    vectors = np.random.default_rng(6).normal(size=(400, 4))
+    sample = spark.createDataFrame([(row.tolist(),) for row in vectors], "vector array<double>")
+    monkeypatch.setattr(neighbours, "neighbour_graph", None)  # here only, not in tasks
+    assert neighbours.fitted_router(sample, 4).likeliest(vectors, 2).shape == (400, 2)
+    assert neighbours.fitted_router(sample, 40) is None
+
+
 @pytest.mark.parametrize("rows, settings", [(300, {}), (3000, {"partitions": 8, "probed": 5})])
 def test_nearest_neighbours_recall(spark, rows, settings):
     random_state = np.random.default_rng(1)
