@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from shelfcast.operators import spread
 from shelfcast.operators.point_in_time import point_in_time_features
 from shelfcast.operators.spread import heavy_keys, join_lookup
 
@@ -89,3 +90,14 @@ def test_later_rows_change_no_earlier_value(spark):
     assert 0 < len(early) < len(rows)
     for row in point_in_time_features(spark.createDataFrame(early, HISTORY), books).collect():
         assert row == every[row.row_id]
+
+
+def test_wide_lookups_bound_the_rows_of_a_task(spark, monkeypatch):
+    monkeypatch.setattr(spread, "WIDE_ROWS_PER_TASK", 500)
+    # A third of the rows have one key, and some keys have no lookup row.
+    frame = spark.range(20_000).select(F.col("id").alias("row_id"), F.when(F.col("id") % 3 > 0, F.col("id") % 5_000).alias("key"))
+    lookup = spark.range(4_000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("n"))
+    joined = join_lookup(frame, lookup, "key", heavy_keys(frame, "key"), wide=True)
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2_000
+    found = joined.agg(F.count("*"), F.countDistinct("row_id"), F.count("n"), F.count_if(F.col("n") != F.col("key") * 2)).first()
+    assert tuple(found) == (20_000, 20_000, sum(i % 3 > 0 and i % 5_000 < 4_000 for i in range(20_000)), 0)
