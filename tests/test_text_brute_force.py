@@ -5,7 +5,9 @@ from collections import Counter
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
+from shelfcast.operators import text as T
 from shelfcast.plans import text_jobs as XJ
 
 WORD = regex.compile(r"[\p{L}\p{N}_]{2,}")
@@ -35,3 +37,18 @@ def test_tfidf_weights_equal_brute_force(spark, data_root, scale):
             assert math.isclose(w, expected[book][i], rel_tol=1e-9, abs_tol=1e-12)
         total = sum(w * w for w in weights.values())
         assert weights == {} or math.isclose(total, 1.0, rel_tol=1e-9)
+
+
+def test_terms_are_counted_in_small_tasks(spark, tmp_path, monkeypatch):
+    texts = spark.range(1_000).select(F.col("id").alias("row_id"), F.concat(F.lit("one two one two "), "id").alias("description"))
+    texts.write.parquet(f"{tmp_path}/texts")
+    stored = spark.read.parquet(f"{tmp_path}/texts")
+    monkeypatch.setattr(T, "COUNTED_BYTES", T.stored_bytes(stored) // 40)
+    for frame in (stored, texts.union(texts)):
+        found = T.description_terms(frame, ["row_id"]).withColumn("task", F.spark_partition_id())
+        twice = 1 if frame is stored else 2
+        assert {r.term: r.term_count for r in found.where("row_id = 7").collect()} == {
+            "one": 2 * twice, "two": 2 * twice, "one two": 2 * twice, "two one": twice
+        }
+        if frame is stored:
+            assert found.groupBy("task").agg(F.countDistinct("row_id").alias("n")).agg(F.max("n")).first()[0] < 100
