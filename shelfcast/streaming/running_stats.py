@@ -10,7 +10,7 @@ watermark, because each statistic is exact over all rows seen.
 Reader, book and implicit-feedback counts use Spark's own streaming aggregation (partially
 aggregated before the shuffle, so hot keys are cheap). The recency statistics need each
 reader's three latest rows in event order, which late rows can change; they are kept by
-``applyInPandasWithState`` with a bounded state per reader (three rows and a few scalars).
+``applyInPandasWithState`` with a bounded state per reader (at most four rows), many readers at a time.
 Before the shuffle to that state, every Arrow chunk of every input partition is reduced per
 reader (sums, time range, last rated row and last three rows), so a very active reader sends
 a few rows per chunk rather than all of its rows to the one task that owns its state.
@@ -18,7 +18,6 @@ a few rows per chunk rather than all of its rows to the one task that owns its s
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -96,10 +95,10 @@ def implicit_feedback_columns(table: DataFrame) -> DataFrame:
     )
 
 
-RECENCY_STATE = (
-    "rating_sum double, rating_n long, last_key long, last_row long, last_rating double, "
-    "first_us long, last_us long, recent string"
-)
+# Readers are dealt into groups that share one state and one call of the state function, because a call
+# costs much more than a reader's few rows. A batch rewrites the whole state of each group that it touches.
+READER_GROUPS = 4_096
+RECENCY_STATE = "rows binary"
 RECENCY_OUTPUT = "user_id long, rating_sum double, rating_n long, last_rating double, recent_raw double, days_active long"
 DAY_MICROS = 86_400_000_000
 RECENT_ROWS = 3
@@ -108,14 +107,15 @@ _NO_LAST = np.iinfo(np.int64).min
 # Event order is (time_key, row_id) ascending, where time_key is the time in microseconds and
 # the largest long for a missing time: null times sort last, ties go by row position.
 _NULL_TIME_KEY = _NO_FIRST
-# Rows leaving the per-chunk combine: candidate rows for the ordered statistics, and partial
-# sums, counts and time range (in microseconds) carried on one row per reader and chunk. Every
+# What is kept of a reader's rows, in a chunk as in the state: candidate rows for the ordered
+# statistics, and sums, counts and time range (in microseconds) carried on the last of them. Every
 # column is a plain number (the largest and smallest long stand for "no timed row"), so rows
 # cross Arrow as exact integers and need no timestamp conversion per reader.
 PARTIAL_ROWS = (
     "user_id long, row_id long, time_key long, rating double, "
     "part_sum double, part_n long, part_first long, part_last long"
 )
+_PARTIAL = np.dtype([(name, {"long": "i8", "double": "f8"}[kind]) for name, kind in (c.split() for c in PARTIAL_ROWS.split(", "))])
 
 
 def _time_keys(chunk: pd.DataFrame) -> np.ndarray:
@@ -123,103 +123,84 @@ def _time_keys(chunk: pd.DataFrame) -> np.ndarray:
     return np.where(np.isnat(times), _NULL_TIME_KEY, times.astype(np.int64))
 
 
-def _last_rows(time_key, row, rating, n):
-    """The n last rows in event order."""
-    order = np.lexsort((row, time_key))[-n:]
-    return time_key[order], row[order], rating[order]
+def _partial(columns: dict) -> np.ndarray:
+    rows = np.empty(len(columns["user_id"]), _PARTIAL)
+    for name in _PARTIAL.names:
+        rows[name] = columns[name]
+    return rows
 
 
-def _update_recency(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        (rating_sum, rating_n, l_key, l_row, l_rating, first_us, last_us, recent) = state.get
-        kept = None
-        if recent:
-            columns = list(zip(*json.loads(recent)))
-            kept = (np.array(columns[0], dtype=np.int64), np.array(columns[1], dtype=np.int64),
-                    np.array([np.nan if v is None else v for v in columns[2]], dtype=np.float64))
-        last = None if l_row is None else (np.array([l_key], dtype=np.int64), np.array([l_row], dtype=np.int64),
-                                           np.array([l_rating], dtype=np.float64))
-    else:
-        rating_sum, rating_n, first_us, last_us, kept, last = 0.0, 0, None, None, None, None
-    for chunk in chunks:
-        time_key = chunk["time_key"].to_numpy(dtype=np.int64)
-        row = chunk["row_id"].to_numpy(dtype=np.int64)
-        rating = chunk["rating"].to_numpy(dtype=np.float64)
-        rating_sum += float(chunk["part_sum"].to_numpy().sum())
-        rating_n += int(chunk["part_n"].to_numpy().sum())
-        first = int(chunk["part_first"].to_numpy(dtype=np.int64).min())
-        if first != _NO_FIRST:
-            first_us = first if first_us is None else min(first_us, first)
-        last_seen = int(chunk["part_last"].to_numpy(dtype=np.int64).max())
-        if last_seen != _NO_LAST:
-            last_us = last_seen if last_us is None else max(last_us, last_seen)
-        rated = ~np.isnan(rating)
-        if rated.any():
-            pool = [a[rated] for a in (time_key, row, rating)]
-            if last is not None:
-                pool = [np.concatenate([p, q]) for p, q in zip(last, pool)]
-            last = _last_rows(*pool, 1)
-        pool = (time_key, row, rating)
-        if kept is not None:
-            pool = tuple(np.concatenate([p, q]) for p, q in zip(kept, pool))
-        kept = _last_rows(*pool, RECENT_ROWS)
-    recent_ratings = kept[2][~np.isnan(kept[2])] if kept is not None else np.array([])
-    recent_raw = float(recent_ratings.mean()) if recent_ratings.size else np.nan
-    recent_json = None if kept is None else json.dumps(
-        [[int(a), int(b), None if np.isnan(c) else float(c)] for a, b, c in zip(*kept)]
-    )
-    if last is None:
-        l_key = l_row = l_rating = None
-    else:
-        l_key, l_row, l_rating = int(last[0][0]), int(last[1][0]), float(last[2][0])
-    state.update((rating_sum, rating_n, l_key, l_row, l_rating, first_us, last_us, recent_json))
-    # Whole 24-hour periods from the first to the last timed row; 0 without timed rows.
-    days = 0 if first_us is None else (last_us - first_us) // DAY_MICROS
-    # Typed one-row arrays (NaN for a missing double) keep the frame cheap to build per reader.
-    yield pd.DataFrame({
-        "user_id": np.array([key[0]], dtype=np.int64),
-        "rating_sum": np.array([rating_sum]),
-        "rating_n": np.array([rating_n], dtype=np.int64),
-        "last_rating": np.array([np.nan if l_rating is None else l_rating]),
-        "recent_raw": np.array([recent_raw]),
-        "days_active": np.array([days], dtype=np.int64),
-    })
+def _reader_ranges(users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the rows of each reader start and end, in rows sorted by reader."""
+    starts = np.flatnonzero(np.r_[True, users[1:] != users[:-1]])
+    return starts, np.r_[starts[1:], users.size]
+
+
+def _last_rated(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The place of each reader's last rated row, or -1."""
+    return np.maximum.reduceat(np.where(np.isnan(rows["rating"]), -1, np.arange(rows.size)), starts)
+
+
+def _reduced(rows: np.ndarray) -> np.ndarray:
+    """Per reader: the rows that can still be among its last three or be its last rated row, in
+    event order, with the rating sum, count and time range of all on the last one (others 0)."""
+    rows = rows[np.lexsort((rows["row_id"], rows["time_key"], rows["user_id"]))]
+    starts, ends = _reader_ranges(rows["user_id"])
+    keep = np.arange(rows.size) >= np.repeat(ends, ends - starts) - RECENT_ROWS
+    last_rated = _last_rated(rows, starts)
+    keep[last_rated[last_rated >= 0]] = True
+    for name, merge, none in (
+        ("part_sum", np.add, 0), ("part_n", np.add, 0), ("part_first", np.minimum, _NO_FIRST), ("part_last", np.maximum, _NO_LAST)
+    ):
+        merged = merge.reduceat(rows[name], starts)
+        rows[name] = none
+        rows[name][ends - 1] = merged
+    return rows[keep]
 
 
 def _combine_chunks(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per reader and chunk: the rows that can still be among its last three or be its last
-    rated row, with the chunk's rating sum, count and time range on its last row (others 0)."""
+    """Each chunk reduced to a few rows per reader."""
     for chunk in chunks:
         if chunk.empty:
             continue
-        users = chunk["user_id"].to_numpy(dtype=np.int64)
-        time_key = _time_keys(chunk)
-        row = chunk["row_id"].to_numpy(dtype=np.int64)
-        rating = chunk["rating"].to_numpy(dtype=np.float64)
-        order = np.lexsort((row, time_key, users))
-        users, time_key, row, rating = users[order], time_key[order], row[order], rating[order]
-        starts = np.flatnonzero(np.r_[True, users[1:] != users[:-1]])
-        ends = np.r_[starts[1:], users.size]
-        position = np.arange(users.size)
-        keep = position >= np.repeat(ends, ends - starts) - RECENT_ROWS
-        rated = ~np.isnan(rating)
-        last_rated = np.maximum.reduceat(np.where(rated, position, -1), starts)
-        keep[last_rated[last_rated >= 0]] = True
-        timed = time_key != _NULL_TIME_KEY
-        part_sum = np.zeros(users.size)
-        part_n = np.zeros(users.size, dtype=np.int64)
-        part_first = np.full(users.size, _NO_FIRST)
-        part_last = np.full(users.size, _NO_LAST)
-        tail = ends - 1
-        part_sum[tail] = np.add.reduceat(np.where(rated, rating, 0.0), starts)
-        part_n[tail] = np.add.reduceat(rated.astype(np.int64), starts)
-        part_first[tail] = np.minimum.reduceat(np.where(timed, time_key, _NO_FIRST), starts)
-        part_last[tail] = np.maximum.reduceat(np.where(timed, time_key, _NO_LAST), starts)
-        yield pd.DataFrame({
-            "user_id": users[keep], "row_id": row[keep], "time_key": time_key[keep], "rating": rating[keep],
-            "part_sum": part_sum[keep], "part_n": part_n[keep],
-            "part_first": part_first[keep], "part_last": part_last[keep],
-        })
+        time_key, rating = _time_keys(chunk), chunk["rating"].to_numpy(dtype=np.float64)
+        rated, timed = ~np.isnan(rating), time_key != _NULL_TIME_KEY
+        rows = _reduced(_partial({
+            "user_id": chunk["user_id"], "row_id": chunk["row_id"], "time_key": time_key, "rating": rating,
+            "part_sum": np.where(rated, rating, 0.0), "part_n": rated,
+            "part_first": np.where(timed, time_key, _NO_FIRST), "part_last": np.where(timed, time_key, _NO_LAST),
+        }))
+        yield pd.DataFrame({name: rows[name] for name in _PARTIAL.names})
+
+
+def _recency_of(rows: np.ndarray) -> pd.DataFrame:
+    """The current statistics of every reader, from its reduced rows."""
+    starts, ends = _reader_ranges(rows["user_id"])
+    total, last_rated = rows[ends - 1], _last_rated(rows, starts)
+    recent = (np.arange(rows.size) >= np.repeat(ends, ends - starts) - RECENT_ROWS) & ~np.isnan(rows["rating"])
+    recent_n = np.add.reduceat(recent.astype(np.int64), starts)
+    recent_sum = np.add.reduceat(np.where(recent, rows["rating"], 0.0), starts)
+    timed = total["part_first"] != _NO_FIRST
+    return pd.DataFrame({
+        "user_id": total["user_id"],
+        "rating_sum": total["part_sum"],
+        "rating_n": total["part_n"],
+        "last_rating": np.where(last_rated >= 0, rows["rating"][last_rated], np.nan),
+        "recent_raw": np.where(recent_n > 0, recent_sum / np.maximum(recent_n, 1), np.nan),
+        # Whole 24-hour periods from the first to the last timed row; 0 without timed rows.
+        "days_active": np.where(timed, total["part_last"] - np.where(timed, total["part_first"], 0), 0) // DAY_MICROS,
+    })
+
+
+def _update_recency(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge new rows into the state of a group of readers; returns the readers that have new rows."""
+    rows = np.frombuffer(state.get[0], _PARTIAL) if state.exists else np.empty(0, _PARTIAL)
+    changed = []
+    for chunk in chunks:
+        changed.append(chunk["user_id"].unique())
+        rows = _reduced(np.concatenate([rows, _partial(chunk)]))
+    state.update((rows.tobytes(),))
+    yield _recency_of(rows[np.isin(rows["user_id"], np.concatenate(changed))])
 
 
 def recency_stream(stream: DataFrame) -> DataFrame:
@@ -227,7 +208,8 @@ def recency_stream(stream: DataFrame) -> DataFrame:
     order, mean of the three latest rows' ratings, first and last time; late rows reorder."""
     history = stream.filter(F.col("has_read") == 1).select("user_id", "row_id", "event_time", "rating")
     combined = history.mapInPandas(_combine_chunks, PARTIAL_ROWS)
-    return combined.groupBy("user_id").applyInPandasWithState(
+    grouped = combined.withColumn("readers", F.pmod(F.xxhash64("user_id"), F.lit(READER_GROUPS)))
+    return grouped.groupBy("readers").applyInPandasWithState(
         _update_recency, RECENCY_OUTPUT, RECENCY_STATE, "update", GroupStateTimeout.NoTimeout
     )
 

@@ -5,6 +5,7 @@ import tempfile
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from shelfcast.operators import history as H
@@ -62,6 +63,26 @@ def test_streams_resume_and_equal_batch(spark):
     assert_same_rows(got, want.toPandas())
 
 
+def test_readers_share_calls_of_the_state_function(spark, monkeypatch):
+    # Made-up rows of 60 readers in two batches; with two groups, the state function returns many readers at once.
+    monkeypatch.setattr(RS, "READER_GROUPS", 2)
+    t0 = dt.datetime(2021, 1, 1)
+    rows = [(i, i * 7 % 60, 1, 1, None if i % 5 == 0 else float(i % 11), t0 + dt.timedelta(hours=i * 37 % 500)) for i in range(300)]
+    work = tempfile.mkdtemp(prefix="shelfcast-stream-test-")
+    for start in (0, 150):
+        _land(spark, f"{work}/in", rows, start, start + 150)
+    stream = RS.recency_stream(RS.interaction_stream(spark, f"{work}/in", 1))
+    query = stream.writeStream.outputMode("update").option("checkpointLocation", f"{work}/ckpt").foreachBatch(
+        RS._write_changes(f"{work}/out")).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert [progress["stateOperators"][0]["numRowsTotal"] for progress in query.recentProgress][-1] == 2
+    history = spark.createDataFrame(rows, RAW).withColumn("rating", F.col("rating").cast("double"))
+    want = H.user_temporal_table(history, H.global_mean(history))
+    table = RS.current_table(spark, f"{work}/out", "user_id")
+    names = ["user_id", "user_last_rating", "user_mean_recent_3", "user_days_active"]
+    assert_same_rows(RS.recency_columns(table, RS.stream_global_mean(table)), want.select(names).toPandas())
+
+
 def _event_order(frame):
     if "time_key" in frame:
         return frame.sort_values(["time_key", "row_id"], kind="stable")
