@@ -101,3 +101,13 @@ def test_wide_lookups_bound_the_rows_of_a_task(spark, monkeypatch):
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2_000
     found = joined.agg(F.count("*"), F.countDistinct("row_id"), F.count("n"), F.count_if(F.col("n") != F.col("key") * 2)).first()
     assert tuple(found) == (20_000, 20_000, sum(i % 3 > 0 and i % 5_000 < 4_000 for i in range(20_000)), 0)
+
+
+def test_a_large_table_bounds_the_rows_of_a_task_for_every_common_key(spark, monkeypatch):
+    monkeypatch.setattr(spread, "WIDE_ROWS_PER_TASK", 500)
+    # Each of ten keys fills less than one of the few shuffle partitions, but many tasks.
+    frame = spark.range(20_000).select(F.col("id").alias("row_id"), (F.col("id") % 10).alias("key"))
+    lookup = spark.range(10).select(F.col("id").alias("key"), (F.col("id") * 2).alias("n"))
+    joined = join_lookup(frame, lookup, "key", heavy_keys(frame, "key"), wide=True)
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1_800
+    assert joined.where("n = key * 2").count() == joined.count() == 20_000
